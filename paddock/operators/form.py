@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from paddock.functions import duck as _duck
 from paddock.functions import text
-from paddock.operators.sequence import array_mean, lookback_rows, lookback_sums, position_rows
+from paddock.operators.sequence import _field, array_mean, lookback_rows, lookback_sums, position_rows
 
 DEBUT_DAYS = 9999.0
 
 
-def type_results(results: DataFrame) -> DataFrame:
-    """Typed, cleaned view of stored results, one row per stored row (copies kept)."""
+def type_results(results: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, cleaned view of stored results, one row per stored row (copies kept).
+    ``extra`` stored columns are carried along unchanged."""
     return results.select(
         "id", "race_date", "course", "race_no",
         text.horse_key("horse").alias("horse_key"),
@@ -38,6 +39,7 @@ def type_results(results: DataFrame) -> DataFrame:
         text.running_call("running_position", 1).alias("rp_mid"),
         text.running_call("running_position", 2).alias("rp_late"),
         text.event_time("race_date", "race_no").alias("event_time"),
+        *extra,
     )
 
 
@@ -58,11 +60,6 @@ def _positioned(ev: DataFrame, sums: list[str] = ()) -> DataFrame:
     return position_rows(ev, ["_key"], "event_time", ["_src", "id"], "_day", "_counted", sums)
 
 
-def _target_rows(base: DataFrame, targets: DataFrame | None) -> DataFrame:
-    src = 0 if targets is None else 1
-    return (base if targets is None else targets).select("id").withColumn("_src", F.lit(src))
-
-
 def recent_form(history: DataFrame, targets: DataFrame | None = None, n: int = 3) -> DataFrame:
     """Placing mean, best placing and margin mean over the horse's previous ``n``
     runs, and the form trend (oldest minus newest placing, halved, when all three
@@ -100,7 +97,7 @@ def pace_profile(history: DataFrame, targets: DataFrame | None = None, n: int =
     recent = lookback_rows(pos, ["_key"], ["_src", "id"], n, cols)
     keep = pos.where(F.col("_src") == (0 if targets is None else 1)).select("_src", "id")
     out = keep.join(recent, ["_src", "id"], "left")
-    means = {c: F.coalesce(array_mean(F.transform("_recent", lambda r, c=c: r[c])), F.lit(0.0)) for c in cols}
+    means = {c: F.coalesce(array_mean(F.transform("_recent", _field(c))), F.lit(0.0)) for c in cols}
     return out.select(
         "id",
         means["rp_early"].alias("rp_early_mean5"),

@@ -130,6 +130,11 @@ def lookback_rows(positioned: DataFrame, keys: Sequence[str], ids: Sequence[str]
     return grouped.select(*ids, F.transform("_g", lambda x: x["_row"]).alias(name))
 
 
+def _field(name: str):
+    """A one-argument lambda taking field ``name`` of a struct element."""
+    return lambda r: r[name]
+
+
 def array_mean(arr: Column) -> Column:
     """Mean of the non-NULL elements of a numeric array; NULL when there are none."""
     nn = F.filter(arr, lambda x: x.isNotNull())
