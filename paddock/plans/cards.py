@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.functions import text
 from paddock.operators import calendar as cal
 from paddock.operators import cards as cards_op
 from paddock.operators import extract, history, probabilities, validate
@@ -179,8 +180,6 @@ def podium_monte_carlo(spark: SparkSession, root: str, draws: int = 10_000) -> D
 
 def _card_runs(cards: DataFrame, results: DataFrame) -> DataFrame:
     """Earlier-date runs of each card horse under its win/place name."""
-    from paddock.functions import text
-
     targets = cards.select("id", text.winplace_name("horse").alias("name_wp"), "race_date", "race_no")
     summary = history.prior_run_summary(history.history_rows(results), targets)
     return summary.select("id", "runs")
@@ -218,8 +217,6 @@ def market_prediction_updates(cards: DataFrame) -> DataFrame:
     race's summed 1/odds (0 without positive odds, NULL for a race with no weight),
     ranked within the race."""
     w = F.when(F.col("win_odds") > 0, 1.0 / F.col("win_odds")).otherwise(0.0)
-    from pyspark.sql import Window
-
     race = Window.partitionBy(*RACE)
     scored = cards.withColumn("_w", w).withColumn("proba_top3", F.try_divide(F.col("_w"), F.nullif(
         F.sum("_w").over(race), F.lit(0.0))))
