@@ -233,8 +233,9 @@ def fit_win_place(train: DataFrame, params: B.BoostParams = B.WIN_PLACE):
 
 def score_win_place(enc, win, place, rows: DataFrame) -> DataFrame:
     x = enc.transform(_wp_matrix(rows))
-    x = B.positive_probability(win.transform(x).drop("rawPrediction", "probability", "prediction"), "p_win")
-    return B.positive_probability(place.transform(x).drop("rawPrediction", "prediction"), "p_place")
+    spent = ["rawPrediction", "probability", "prediction"]
+    x = B.positive_probability(win.transform(x), "p_win").drop(*spent)
+    return B.positive_probability(place.transform(x), "p_place").drop(*spent)
 
 
 def train_win_place_models(spark: SparkSession, root: str, params: B.BoostParams = QUICK_WIN_PLACE) -> DataFrame:
