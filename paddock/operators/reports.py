@@ -151,7 +151,7 @@ _PLA = D.plain_number("pla")
 _JOCKEY = D.strip_ws(r"regexp_replace(jockey, '[\s\p{Z}]*\(-([0-9]+)\)$', '')")
 _SEASON = "(year(race_date) - CASE WHEN month(race_date) < 9 THEN 1 ELSE 0 END)"
 _NAME = D.strip_ws(rf"regexp_replace({D.strip_ws('horse')}, '[\s\p{{Z}}]*\([^)]*\)[\s\p{{Z}}]*$', '')")
-_CODE = rf"nullif(regexp_extract({D.strip_ws('horse')}, '\(([^()]*)\)[\s\p{{Z}}]*$', 1), '')"
+HORSE_CODE_SQL = rf"nullif(regexp_extract({D.strip_ws('horse')}, '\(([^()]*)\)[\s\p{{Z}}]*$', 1), '')"
 
 JOCKEY_SEASON_STATS_SQL = f"""
 SELECT jockey, season::INTEGER AS season, count(*) AS rides, count(*) FILTER (WHERE p = 1) AS wins,
@@ -173,7 +173,7 @@ WHERE trainer IS NOT NULL GROUP BY trainer, season
 """
 
 HORSE_CAREER_SUMMARY_SQL = f"""
-WITH r AS (SELECT {_CODE} AS code, {_NAME} AS name, race_date, id, {_PLA} AS p FROM race_results),
+WITH r AS (SELECT {HORSE_CODE_SQL} AS code, {_NAME} AS name, race_date, id, {_PLA} AS p FROM race_results),
 latest AS (SELECT code, name, row_number() OVER (PARTITION BY code ORDER BY race_date DESC NULLS LAST, id DESC) AS k
            FROM r WHERE code IS NOT NULL)
 SELECT r.code, any_value(latest.name) AS name, min(race_date) AS first_date, max(race_date) AS last_date,

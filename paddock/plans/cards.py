@@ -8,11 +8,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.functions import duck as D
 from paddock.functions import text
 from paddock.operators import calendar as cal
 from paddock.operators import cards as cards_op
 from paddock.operators import extract, history, probabilities, validate
-from paddock.plans.features import latest_cards, win_place_training_rows
+from paddock.operators.cards import LATEST_CARDS_CTE
+from paddock.plans.features import WIN_PLACE_ROWS_SQL, latest_cards, win_place_training_rows
 from paddock.session import work_path
 from paddock.sources import store
 from paddock.sources.pages import parse_pages
@@ -246,3 +248,78 @@ def predictions_layout(scored: DataFrame) -> DataFrame:
         F.coalesce(F.col("going"), F.lit("UNK")).alias("going_raw"),
         "win_odds", "place_odds", "proba_top3", F.col("pred_top3").cast("tinyint"), "rank_in_race",
     )
+
+
+# Reference SQL (DuckDB) for the tests, over the stored tables registered as views.
+
+_RACE_ID = ("coalesce(CAST(race_date AS VARCHAR), '~') || '#' || coalesce(course, '~') || '#' || "
+            "coalesce(CAST(race_no AS VARCHAR), '~')")
+
+ODDS_IMPLIED_SHARES_SQL = f"""
+WITH c AS ({LATEST_CARDS_CTE}), k AS (SELECT * FROM c WHERE win_odds > 0)
+SELECT id, race_date, course, race_no, horse_no,
+       (1.0 / win_odds) / sum(1.0 / win_odds) OVER (PARTITION BY race_date, course, race_no) AS proba_top3
+FROM k
+"""
+
+RANK_IN_RACE_SQL = f"""
+WITH s AS ({ODDS_IMPLIED_SHARES_SQL}),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY race_date, course, race_no
+                      ORDER BY proba_top3 DESC NULLS LAST, horse_no ASC) AS INTEGER) AS rank_in_race FROM s)
+SELECT id, race_date, course, race_no, horse_no, proba_top3, rank_in_race,
+       CAST(CASE WHEN rank_in_race <= 3 THEN 1 ELSE 0 END AS TINYINT) AS pred_top3
+FROM r
+"""
+
+PODIUM_PROBABILITIES_SQL = f"""
+WITH c AS ({LATEST_CARDS_CTE}),
+e AS (SELECT id, {_RACE_ID} AS rk, CASE WHEN win_odds > 0 THEN 1.0 / win_odds ELSE 0.0 END AS w,
+             CASE WHEN place_odds > 0 THEN 1.0 / place_odds ELSE 0.0 END AS p FROM c),
+r AS (SELECT *, count(*) OVER (PARTITION BY rk) AS n, sum(w) OVER (PARTITION BY rk) AS wt,
+             sum(p) OVER (PARTITION BY rk) AS pt, count(*) FILTER (WHERE w > 0) OVER (PARTITION BY rk) AS nw,
+             count(*) FILTER (WHERE p > 0) OVER (PARTITION BY rk) AS np FROM e),
+f1 AS (SELECT *, CASE WHEN nw > 0 THEN w / wt ELSE 1.0 / n END AS f1 FROM r),
+pairs AS (SELECT i.rk, i.id AS i, j.id AS j, i.p AS p_i, j.p AS p_j, i.n, i.pt, i.np,
+                 i.f1 * CASE WHEN i.np - CAST(i.p > 0 AS INTEGER) > 0 THEN j.p / (i.pt - i.p)
+                             ELSE 1.0 / (i.n - 1) END AS q
+          FROM f1 i JOIN f1 j ON i.rk = j.rk AND i.id <> j.id),
+triples AS (SELECT pr.*, k.id AS k,
+                   pr.q * CASE WHEN pr.np - CAST(pr.p_i > 0 AS INTEGER) - CAST(pr.p_j > 0 AS INTEGER) > 0
+                               THEN k.p / (pr.pt - pr.p_i - pr.p_j) ELSE 1.0 / (pr.n - 2) END AS t
+            FROM pairs pr JOIN f1 k ON k.rk = pr.rk AND k.id <> pr.i AND k.id <> pr.j),
+s2 AS (SELECT j AS id, sum(q) AS v FROM pairs GROUP BY j),
+s3 AS (SELECT k AS id, sum(t) AS v FROM triples GROUP BY k)
+SELECT f1.id, f1.f1 AS mc_win_pct, coalesce(s2.v, 0.0) AS mc_2nd_pct, coalesce(s3.v, 0.0) AS mc_3rd_pct,
+       f1.f1 + coalesce(s2.v, 0.0) + coalesce(s3.v, 0.0) AS mc_top3_pct
+FROM f1 LEFT JOIN s2 USING (id) LEFT JOIN s3 USING (id)
+"""
+
+SHRINK_TO_BASE_RATE_SQL = f"""
+WITH c AS ({LATEST_CARDS_CTE}),
+rates AS (SELECT avg(CASE WHEN pl BETWEEN 1 AND 3 THEN 1.0 ELSE 0.0 END) AS placed_rate,
+                 avg(CASE WHEN pl = 1 THEN 1.0 ELSE 0.0 END) AS won_rate FROM ({WIN_PLACE_ROWS_SQL}) x),
+h AS (SELECT {D.winplace_name('horse')} AS name_wp, race_date FROM race_results),
+runs AS (SELECT c.id, count(h.race_date) AS runs FROM c LEFT JOIN h
+           ON h.name_wp = {D.winplace_name('c.horse')} AND h.race_date < c.race_date GROUP BY c.id),
+e AS (SELECT c.id, CAST(runs.runs AS INTEGER) AS runs, least(runs.runs / 10.0, 1.0) AS a,
+             CASE WHEN win_odds > 0 THEN 1.0 / win_odds END AS p_win,
+             CASE WHEN place_odds > 0 THEN least(1.0, 1.0 / place_odds) END AS p_place
+      FROM c JOIN runs USING (id))
+SELECT id, runs, a * p_win + (1 - a) * rates.won_rate AS win_probability,
+       a * p_place + (1 - a) * rates.placed_rate AS place_probability
+FROM e, rates
+"""
+
+UPSERT_PRIOR_PREDICTIONS_SQL = f"""
+WITH c AS ({LATEST_CARDS_CTE}),
+w AS (SELECT *, CASE WHEN win_odds > 0 THEN 1.0 / win_odds ELSE 0.0 END AS wt FROM c),
+s AS (SELECT *, CASE WHEN sum(wt) OVER (PARTITION BY race_date, course, race_no) = 0 THEN NULL
+                     ELSE wt / sum(wt) OVER (PARTITION BY race_date, course, race_no) END AS proba_top3 FROM w),
+u AS (SELECT id, proba_top3, CAST(row_number() OVER (PARTITION BY race_date, course, race_no
+                   ORDER BY proba_top3 DESC NULLS LAST, horse_no ASC) AS INTEGER) AS rank_in_race FROM s)
+SELECT id, proba_top3, CAST(CASE WHEN rank_in_race <= 3 THEN 1 ELSE 0 END AS TINYINT) AS pred_top3, rank_in_race,
+       TIMESTAMPTZ '2028-01-01 00:00:00+00' AS updated_at FROM u
+UNION ALL
+SELECT id, proba_top3, pred_top3, rank_in_race, updated_at FROM prior_predictions
+WHERE id NOT IN (SELECT id FROM u)
+"""

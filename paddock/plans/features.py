@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions import duck as D
 from paddock.functions import text
 from paddock.models import features as feat
 from paddock.operators import calendar as cal
 from paddock.operators import cards as cards_op
 from paddock.operators import evaluation, form, h2h, history, reports
+from paddock.operators.calendar import RECENT_MEETINGS_SQL
+from paddock.operators.cards import LATEST_CARDS_CTE
+from paddock.operators.evaluation import MONTHLY_FOLDS_SQL
+from paddock.operators.history import PRIOR_RUN_SUMMARY_SQL
+from paddock.operators.reports import HORSE_CODE_SQL
 from paddock.sources.tables import read_calendar, read_table, table_path
 
 END = feat.END
@@ -145,3 +151,124 @@ def odds_baseline_backtest(spark: SparkSession, root: str) -> DataFrame:
 def odds_baseline_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted mean precision, recall and F1 of the market baseline over folds."""
     return evaluation.cv_summary(odds_baseline_backtest(spark, root))
+
+
+# Reference SQL (DuckDB) for the tests: brute-force self-joins and as-of joins
+# over the stored tables, written independently of the Spark plans above.
+
+_TYPED = D.typed_results()
+_RACE_OK = "race_date IS NOT NULL AND course IS NOT NULL AND race_no IS NOT NULL"
+
+PACE_PROFILE_SQL = f"""
+WITH t AS ({_TYPED}),
+h AS (SELECT * FROM t WHERE horse_key IS NOT NULL AND event_time IS NOT NULL),
+p AS (SELECT a.id, b.rp_early, b.rp_mid, b.rp_late,
+             row_number() OVER (PARTITION BY a.id ORDER BY b.event_time DESC, b.id DESC) AS k
+      FROM h a JOIN h b ON a.horse_key = b.horse_key AND b.event_time < a.event_time),
+q AS (SELECT id, avg(rp_early) AS e, avg(rp_mid) AS m, avg(rp_late) AS l FROM p WHERE k <= 5 GROUP BY id)
+SELECT h.id, coalesce(q.e, 0.0) AS rp_early_mean5, coalesce(q.m, 0.0) AS rp_mid_mean5,
+       coalesce(q.l, 0.0) AS rp_late_mean5, 0.0 - coalesce(q.e, 0.0) AS pace_front_tendency
+FROM h LEFT JOIN q USING (id)
+"""
+
+DRAW_BIAS_SQL = f"""
+WITH t AS ({_TYPED}),
+h AS (SELECT id, course, coalesce(distance, -1) AS dist, track, coalesce(going, 'UNK') AS gng,
+             coalesce(draw_num, -1.0) AS drw, event_time, top3
+      FROM t WHERE race_date BETWEEN DATE '2024-08-01' AND DATE '2026-08-01'),
+p AS (SELECT a.id, b.top3, row_number() OVER (PARTITION BY a.id ORDER BY b.event_time DESC, b.id DESC) AS k
+      FROM h a JOIN h b ON a.course IS NOT DISTINCT FROM b.course AND a.dist = b.dist
+        AND a.track IS NOT DISTINCT FROM b.track AND a.gng = b.gng AND a.drw = b.drw AND b.event_time < a.event_time),
+q AS (SELECT id, avg(top3) AS r FROM p WHERE k <= 200 GROUP BY id)
+SELECT h.id, coalesce(q.r, 0.0) AS draw_bias_rate FROM h LEFT JOIN q USING (id)
+"""
+
+_PAIRS = f"""
+r AS (SELECT race_date, course, race_no, event_time, horse_key, pla_num FROM t
+      WHERE pla_num IS NOT NULL AND horse_key IS NOT NULL AND {_RACE_OK}),
+pr AS (SELECT a.race_date, a.course, a.race_no, a.event_time, a.horse_key AS horse_i, b.horse_key AS horse_j,
+              CASE WHEN a.pla_num < b.pla_num THEN 1 ELSE 0 END AS win_ij
+       FROM r a JOIN r b ON a.race_date = b.race_date AND a.course = b.course AND a.race_no = b.race_no
+        AND a.horse_key <> b.horse_key)"""
+
+RACE_PAIRS_SQL = f"""
+WITH t AS ({_TYPED}), {_PAIRS}
+SELECT race_date, course, race_no, horse_i, horse_j, win_ij FROM pr
+"""
+
+_PAIR_HISTORY = """
+ph AS (SELECT horse_i, horse_j, event_time,
+              avg(win_ij) OVER (PARTITION BY horse_i, horse_j ORDER BY event_time
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS h2h_rate
+       FROM pr WHERE race_date >= DATE '2024-08-01')"""
+
+PAIR_HISTORY_SQL = f"""
+WITH t AS ({_TYPED}), {_PAIRS}, {_PAIR_HISTORY}
+SELECT horse_i, horse_j, event_time, h2h_rate FROM ph
+"""
+
+H2H_VS_FIELD_SQL = f"""
+WITH t AS ({_TYPED}), {_PAIRS}, {_PAIR_HISTORY},
+runners AS (SELECT id, race_date, course, race_no, event_time, horse_key FROM t
+            WHERE horse_key IS NOT NULL AND {_RACE_OK}),
+opp AS (SELECT DISTINCT race_date, course, race_no, horse_key FROM runners),
+q AS (SELECT r.id, r.horse_key AS horse_i, o.horse_key AS horse_j, r.event_time
+      FROM runners r JOIN opp o USING (race_date, course, race_no) WHERE r.horse_key <> o.horse_key),
+s AS (SELECT DISTINCT horse_i, horse_j, event_time, h2h_rate FROM ph),
+m AS (SELECT q.id, avg(s.h2h_rate) AS a FROM q ASOF JOIN s
+        ON q.horse_i = s.horse_i AND q.horse_j = s.horse_j AND q.event_time > s.event_time GROUP BY q.id)
+SELECT runners.id, coalesce(m.a, 0.5) AS h2h_avg_vs_field FROM runners LEFT JOIN m USING (id)
+"""
+
+CARD_HISTORY_MATCH_SQL = f"""
+WITH c AS ({LATEST_CARDS_CTE}),
+ck AS (SELECT id, {D.horse_key('horse')} AS k, race_date FROM c),
+h AS (SELECT {D.horse_key('horse')} AS k, race_date, {HORSE_CODE_SQL} AS code FROM race_results),
+runs AS (SELECT ck.id, count(*) AS n, max(h.race_date) AS last FROM ck JOIN h ON h.k = ck.k AND h.race_date < ck.race_date
+         GROUP BY ck.id),
+codes AS (SELECT k, count(DISTINCT code) AS codes FROM h WHERE k IS NOT NULL GROUP BY k)
+SELECT ck.id, coalesce(runs.n, 0) AS past_runs, runs.last AS last_run_date, coalesce(codes.codes, 0) AS codes
+FROM ck LEFT JOIN runs USING (id) LEFT JOIN codes ON codes.k = ck.k
+"""
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH t AS (SELECT * FROM race_results
+           WHERE race_date BETWEEN DATE '2021-09-01' AND DATE '2026-08-01' AND {D.horse_key('horse')} IS NOT NULL),
+u AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, coalesce({c}, 'UNK') AS level FROM t"
+                          for c in ["course", "track", "race_class", "surface", "going"])}),
+g AS (SELECT column_name, level, count(*) AS rows FROM u GROUP BY column_name, level)
+SELECT column_name, level, rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY CAST(level AS BLOB)) AS INTEGER) AS position,
+       CASE WHEN row_number() OVER (PARTITION BY column_name ORDER BY CAST(level AS BLOB)) = 1 THEN 1 ELSE 0 END
+         AS dropped
+FROM g
+"""
+
+WIN_PLACE_ROWS_SQL = f"""
+SELECT r.id, {D.integer_value('r.pla')} AS pl
+FROM ({RECENT_MEETINGS_SQL}) rm JOIN ({PRIOR_RUN_SUMMARY_SQL}) prs USING (id) JOIN race_results r USING (id)
+WHERE prs.last_place IS NOT NULL AND prs.last_odds IS NOT NULL
+"""
+
+BASE_RATES_SQL = f"""
+SELECT avg(CASE WHEN pl BETWEEN 1 AND 3 THEN 1.0 ELSE 0.0 END) AS placed_rate,
+       avg(CASE WHEN pl = 1 THEN 1.0 ELSE 0.0 END) AS won_rate, count(*) AS rows
+FROM ({WIN_PLACE_ROWS_SQL}) x
+"""
+
+ODDS_BASELINE_BACKTEST_SQL = f"""
+WITH f AS ({MONTHLY_FOLDS_SQL}),
+r AS (SELECT id, race_date, course, race_no, horse_no, {D.plain_number('win_odds')} AS odds,
+             CASE WHEN {D.plain_number('pla')} <= 3 THEN 1 ELSE 0 END AS top3
+      FROM race_results WHERE race_date BETWEEN DATE '2021-09-01' AND DATE '2026-08-01'),
+pk AS (SELECT *, CASE WHEN odds IS NOT NULL AND row_number() OVER (PARTITION BY race_date, course, race_no
+                   ORDER BY odds ASC NULLS LAST, horse_no ASC NULLS LAST) <= 3 THEN 1 ELSE 0 END AS pred FROM r),
+m AS (SELECT fold, count(*) FILTER (WHERE pred = 1 AND top3 = 1) AS tp, count(*) FILTER (WHERE pred = 1 AND top3 <> 1)
+             AS fp, count(*) FILTER (WHERE pred <> 1 AND top3 = 1) AS fn
+      FROM f JOIN pk ON pk.race_date >= f.val_start AND pk.race_date < f.val_end GROUP BY fold),
+pr AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+              CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM m)
+SELECT fold, tp, fp, fn, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM pr
+"""

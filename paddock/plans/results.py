@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions import duck as D
 from paddock.functions import text
 from paddock.operators import calendar as cal
 from paddock.operators import form, reports, validate
@@ -134,3 +135,29 @@ def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
 def result_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Result rows whose date disagrees with their calendar meeting."""
     return cal.result_date_mismatch(_results(spark, root, ["id", "race_date", "raceDateId"]), _calendar(spark, root))
+
+
+# Reference SQL (DuckDB) for the tests, over the stored tables registered as views.
+
+CANONICAL_HORSE_NAMES_SQL = f"""
+SELECT id, {D.horse_key('horse')} AS top3_name, {D.winplace_name('horse')} AS winplace_name FROM race_results
+"""
+
+CLEAN_MARGINS_SQL = f"SELECT id, {D.lbw_num('lbw')} AS lbw_num FROM race_results"
+
+SPLIT_RUNNING_POSITIONS_SQL = f"""
+SELECT id, {D.running_call('running_position', 0)} AS rp_early, {D.running_call('running_position', 1)} AS rp_mid,
+       {D.running_call('running_position', 2)} AS rp_late
+FROM race_results
+"""
+
+RACE_KEYS_SQL = f"""
+SELECT id, {D.event_time()} AS event_time,
+       CASE WHEN race_date IS NULL OR course IS NULL OR race_no IS NULL THEN NULL
+            ELSE strftime(race_date, '%Y-%m-%d') || '#' || course || '#' || CAST(race_no AS VARCHAR) END AS race_key
+FROM race_results
+"""
+
+TYPE_RESULT_TABLE_SQL = f"""
+SELECT * EXCLUDE (distance, track, going) FROM ({D.typed_results()})
+"""
