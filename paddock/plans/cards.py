@@ -265,7 +265,7 @@ FROM k
 RANK_IN_RACE_SQL = f"""
 WITH s AS ({ODDS_IMPLIED_SHARES_SQL}),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY race_date, course, race_no
-                      ORDER BY proba_top3 DESC NULLS LAST, horse_no ASC) AS INTEGER) AS rank_in_race FROM s)
+                      ORDER BY proba_top3 DESC NULLS LAST, horse_no ASC NULLS LAST, id) AS INTEGER) AS rank_in_race FROM s)
 SELECT id, race_date, course, race_no, horse_no, proba_top3, rank_in_race,
        CAST(CASE WHEN rank_in_race <= 3 THEN 1 ELSE 0 END AS TINYINT) AS pred_top3
 FROM r
@@ -316,7 +316,7 @@ w AS (SELECT *, CASE WHEN win_odds > 0 THEN 1.0 / win_odds ELSE 0.0 END AS wt FR
 s AS (SELECT *, CASE WHEN sum(wt) OVER (PARTITION BY race_date, course, race_no) = 0 THEN NULL
                      ELSE wt / sum(wt) OVER (PARTITION BY race_date, course, race_no) END AS proba_top3 FROM w),
 u AS (SELECT id, proba_top3, CAST(row_number() OVER (PARTITION BY race_date, course, race_no
-                   ORDER BY proba_top3 DESC NULLS LAST, horse_no ASC) AS INTEGER) AS rank_in_race FROM s)
+                   ORDER BY proba_top3 DESC NULLS LAST, horse_no ASC NULLS LAST, id) AS INTEGER) AS rank_in_race FROM s)
 SELECT id, proba_top3, CAST(CASE WHEN rank_in_race <= 3 THEN 1 ELSE 0 END AS TINYINT) AS pred_top3, rank_in_race,
        TIMESTAMPTZ '2028-01-01 00:00:00+00' AS updated_at FROM u
 UNION ALL
