@@ -97,12 +97,17 @@ def ingest_rows(pages: DataFrame, results: DataFrame, calendar: DataFrame, meeti
         pages = pages.join(days, "race_date", "left_semi")
     stored = results.select(*RACE).where(F.col("race_date").isNotNull()).distinct()
     pages = pages.join(stored, RACE, "left_anti")
-    parsed = parse_pages(one_page_per_race(pages))
-    rows = extract.extract_result_rows(parsed)
-    heads = extract.extract_result_headers(parsed).drop("url")
-    conds = extract.extract_result_conditions(parsed).drop("url")
+    parsed = extract.with_result_headers(parse_pages(one_page_per_race(pages)))
+    rows = extract.extract_result_rows(parsed, carry=tuple(extract.RESULT_HEADERS))
+    return result_store_rows(rows, calendar)
+
+
+def result_store_rows(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Extracted rows with headers in the store's layout: the calendar id of the
+    race date and ``reason``, the first store rule the row breaks (NULL when it
+    may be stored). The calendar is a fixed-size dimension, so it is broadcast."""
     ids = F.broadcast(calendar.select(F.col("RaceDate").alias("race_date"), F.col("id").alias("raceDateId")))
-    out = rows.join(heads, RACE).join(conds, RACE).join(ids, "race_date", "left")
+    out = rows.join(ids, "race_date", "left")
     limits = [(c, n) for c, n in RESULT_TEXT_LIMITS if c not in ("race_class", "surface", "track", "going")]
     reason = F.lit(None).cast("string")
     for c, n in reversed(limits):
