@@ -1,0 +1,13 @@
+"""Structured Streaming jobs: page files loaded as they arrive."""
+
+from paddock.streaming.pages import (
+    page_stream,
+    read_card_snapshot,
+    read_result_store,
+    result_rows_stream,
+    stream_card_refresh,
+    stream_result_pages,
+)
+
+__all__ = ["page_stream", "read_card_snapshot", "read_result_store", "result_rows_stream", "stream_card_refresh",
+           "stream_result_pages"]
