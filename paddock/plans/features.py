@@ -272,3 +272,8 @@ SELECT fold, tp, fp, fn, precision, recall,
        CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
 FROM pr
 """
+
+ODDS_BASELINE_SUMMARY_SQL = f"""
+SELECT avg(precision) AS precision, avg(recall) AS recall, avg(f1) AS f1, count(*) AS folds
+FROM ({ODDS_BASELINE_BACKTEST_SQL}) m
+"""

@@ -161,3 +161,11 @@ FROM race_results
 TYPE_RESULT_TABLE_SQL = f"""
 SELECT * EXCLUDE (distance, track, going) FROM ({D.typed_results()})
 """
+
+CALENDAR_REPORT_SQL = """
+WITH c AS (SELECT id, RaceDate, lag(RaceDate) OVER (ORDER BY id, RaceDate NULLS FIRST) AS prev,
+                  count(*) OVER (PARTITION BY id) AS n FROM racedates),
+r AS (SELECT id, RaceDate, CASE WHEN n > 1 THEN 'duplicate_id' WHEN RaceDate IS NULL THEN 'null_date'
+                               WHEN prev IS NOT NULL AND RaceDate <= prev THEN 'not_ascending' END AS problem FROM c)
+SELECT * FROM r WHERE problem IS NOT NULL
+"""
