@@ -114,8 +114,9 @@ def lagged_rate(history: DataFrame, targets: DataFrame | None, key: Column, n: i
     Targets with a NULL key or time are not returned."""
     ev = _events(history, targets, key, [value])
     pos = _positioned(ev, [value])
-    pos = pos.where(F.col("_src") == (0 if targets is None else 1))
-    win = lookback_sums(pos, ["_key"], n, [value])
+    # Counted history rows stay in until the window sums are taken: they are the
+    # rows the lookback subtracts, and targets themselves are never counted.
+    win = lookback_sums(pos, ["_key"], n, [value]).where(F.col("_src") == (0 if targets is None else 1))
     days = text.days_between("event_time", "_prev_time")
     return win.select(
         "id",
