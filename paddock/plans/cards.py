@@ -137,7 +137,8 @@ def ingest_result_pages(spark: SparkSession, root: str, offset: int = 1, size: i
 def expected_races(spark: SparkSession, root: str, limits: dict[str, int] | None = None,
                    offset: int = 1, size: int = 20) -> DataFrame:
     """Races to fetch for pending meetings: race 1 up to the course's limit for
-    each course whose race-1 page that day has a result table."""
+    each course whose race-1 page that day has a result table. Only the pending
+    meetings (at most ``size`` rows) are broadcast."""
     results = read_table(spark, root, "race_results")
     calendar = read_calendar(spark, table_path(root, "racedates"))
     pages = read_table(spark, root, "result_pages")
@@ -151,7 +152,7 @@ def expected_races(spark: SparkSession, root: str, limits: dict[str, int] | None
     parsed = parse_pages(first.drop("_maybe"))
     ok = parsed.where(extract.result_table(F.col("tables")).isNotNull()).select("race_date", "course").distinct()
     days = meetings.select(F.col("RaceDate").alias("race_date"))
-    ok = ok.join(F.broadcast(days), "race_date", "left_semi").join(F.broadcast(lim), "course")
+    ok = ok.join(F.broadcast(days), "race_date", "left_semi").join(lim, "course")
     return ok.select("race_date", "course", F.explode(F.sequence(F.lit(1), F.col("limit"))).alias("race_no"))
 
 

@@ -57,7 +57,10 @@ def type_result_table(spark: SparkSession, root: str, out: str | None = None) ->
     The write goes to ``out``, or a new folder under the checkpoint location."""
     typed = form.type_results(_results(spark, root))
     target = out or work_path(spark, "typed-results")
-    typed.withColumn("race_year", F.year("race_date")).repartition("race_year") \
+    # Cluster by meeting, not by year: a year holds a growing share of all rows,
+    # while a meeting's rows are few, so no task receives a whole year.
+    typed.withColumn("race_year", F.year("race_date")).repartition("race_year", "race_date", "course") \
+        .sortWithinPartitions("race_year") \
         .write.mode("errorifexists").partitionBy("race_year").parquet(target)
     return spark.read.parquet(target).select(*typed.columns)
 
