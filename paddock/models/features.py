@@ -90,7 +90,12 @@ def form_features(history: DataFrame, targets: DataFrame | None = None, end: str
     else:
         db = form.draw_bias(draw_hist, targets)
         runners = targets
-    pairs = h2h.pair_history(h2h.race_pairs(recent_hist), end, years)
+    race_pairs = h2h.race_pairs(recent_hist)
+    if targets is not None:
+        # Only pairs led by a target's horse can be looked up; each kept pair keeps its whole history.
+        horses = targets.select(F.col("horse_key").alias("horse_i")).where(F.col("horse_i").isNotNull()).distinct()
+        race_pairs = race_pairs.join(horses, "horse_i", "left_semi")
+    pairs = h2h.pair_history(race_pairs, end, years)
     hh = h2h.h2h_vs_field(runners, pairs)
 
     cols = [

@@ -44,7 +44,11 @@ def type_results(results: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _events(history: DataFrame, targets: DataFrame | None, key: Column, cols: list[str]) -> DataFrame:
-    """History rows (counted) and target rows (not counted) with a common layout."""
+    """History rows (counted) and target rows (not counted) with a common layout.
+
+    With targets, history is first cut to the keys the targets carry (a left
+    semi-join): a key's state depends only on its own rows, so scoring a few
+    cards touches only their horses', riders' and draws' histories."""
     h = history.select("id", key.alias("_key"), "event_time", *cols).withColumn("_src", F.lit(0)) \
         .withColumn("_counted", F.lit(1))
     if targets is None:
@@ -52,6 +56,7 @@ def _events(history: DataFrame, targets: DataFrame | None, key: Column, cols: li
     t = targets.select("id", key.alias("_key"), "event_time",
                        *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in cols]) \
         .withColumn("_src", F.lit(1)).withColumn("_counted", F.lit(0))
+    h = h.join(t.select("_key").where(F.col("_key").isNotNull()).distinct(), "_key", "left_semi")
     return h.unionByName(t)
 
 

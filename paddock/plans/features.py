@@ -16,6 +16,7 @@ from paddock.operators.cards import LATEST_CARDS_CTE
 from paddock.operators.evaluation import MONTHLY_FOLDS_SQL
 from paddock.operators.history import PRIOR_RUN_SUMMARY_SQL
 from paddock.operators.reports import HORSE_CODE_SQL
+from paddock.session import materialize
 from paddock.sources.tables import read_calendar, read_table, table_path
 
 END = feat.END
@@ -94,15 +95,24 @@ CARD_FEATURE_COLUMNS = ["id", "avg_finish_pos_last3", "best_finish_pos_last3", "
                         "jockey_top3_rate_200", "trainer_top3_rate_200", "draw_bias_rate", "h2h_avg_vs_field"]
 
 
+def typed_period(spark: SparkSession, root: str, start: str | None = feat.START,
+                 end: str | None = feat.END) -> DataFrame:
+    """Typed results of ``[start, end]`` written once to the shared checkpoint
+    folder: every feature of the table reads this narrow layer instead of
+    parsing the stored text again."""
+    return materialize(feat.in_period(feat.typed_history(_results(spark, root)), start, end), "typed-history")
+
+
 def top3_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The top-3 model's features and label for every past runner in the training period."""
-    return feat.top3_feature_table(_results(spark, root)).select(*TOP3_FEATURE_COLUMNS)
+    hist = typed_period(spark, root)
+    return feat.form_features(hist, None).select(*TOP3_FEATURE_COLUMNS)
 
 
 def card_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The same form features for each upcoming card entrant."""
     cards = latest_cards(spark, root)
-    fe = feat.card_feature_table(_results(spark, root), cards)
+    fe = feat.form_features(typed_period(spark, root, end=None), feat.card_targets(cards))
     return cards.select("id").join(fe, "id", "left").fillna(feat.DEFAULTS).select(*CARD_FEATURE_COLUMNS)
 
 

@@ -50,3 +50,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder for one run's outputs."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/paddock-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under a new folder of the shared checkpoint
+    location and return it read back. Later plans scan the written table (with
+    column pruning) instead of recomputing its lineage, and a lost executor costs
+    a re-read, not a recomputation."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
