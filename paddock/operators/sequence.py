@@ -31,6 +31,14 @@ from pyspark.sql import functions as F
 UNBOUNDED = Window.unboundedPreceding
 
 
+def _time_number(c: Column, dtype: str) -> Column:
+    """A time as a whole number that orders like it: days for a date, microseconds
+    for a timestamp. RANGE frames need a numeric order key."""
+    if dtype == "date":
+        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast(dtype), c)
+
+
 def position_rows(events: DataFrame, keys: Sequence[str], time: str, order: Sequence[str],
                   chunk: str, counted: str, sums: Sequence[str] = ()) -> DataFrame:
     """Attach each row's place in its key's history.
@@ -43,6 +51,10 @@ def position_rows(events: DataFrame, keys: Sequence[str], time: str, order: Sequ
     (the latest such time), ``_before_<c>`` (their sums of ``c``), and for counted
     rows ``_seq`` (1-based position in (time, order) order) and ``_cum_<c>``
     (inclusive running sums).
+
+    Two levels, three shuffles: windows over (key, day) give positions inside
+    the day, and a window over the day totals of each key (at most one row per
+    meeting) gives what came before the day.
     """
     keys = list(keys)
     ev = events
@@ -50,30 +62,27 @@ def position_rows(events: DataFrame, keys: Sequence[str], time: str, order: Sequ
         ev = ev.where(F.col(k).isNotNull())
     cnt = F.col(counted)
     sum_cols = {c: F.when(cnt == 1, F.col(c)) for c in sums}
-
-    # Level 0: order inside one (key, time) group, which is a handful of rows.
-    in_time = Window.partitionBy(*keys, time).orderBy(*order).rowsBetween(UNBOUNDED, 0)
-    ev = ev.withColumn("_rank_t", F.sum(cnt).over(in_time))
-    for c, e in sum_cols.items():
-        ev = ev.withColumn(f"_cs_{c}", F.coalesce(F.sum(e).over(in_time), F.lit(0.0)))
-
-    # Level 1: (key, time) totals, running inside each (key, day).
-    t1 = ev.groupBy(*keys, chunk, time).agg(
-        F.sum(cnt).alias("_n_t"), *[F.coalesce(F.sum(e), F.lit(0.0)).alias(f"_s_{c}") for c, e in sum_cols.items()]
-    )
-    w1 = Window.partitionBy(*keys, chunk).orderBy(time).rowsBetween(UNBOUNDED, -1)
-    t1 = t1.select(
-        *keys, chunk, time, "_n_t", *[f"_s_{c}" for c in sums],
-        F.coalesce(F.sum("_n_t").over(w1), F.lit(0)).alias("_nb1"),
-        F.max(F.when(F.col("_n_t") > 0, F.col(time))).over(w1).alias("_tb1"),
-        *[F.coalesce(F.sum(f"_s_{c}").over(w1), F.lit(0.0)).alias(f"_sb1_{c}") for c in sums],
+    ev = ev.withColumn("_tn", _time_number(F.col(time), ev.schema[time].dataType.simpleString()))
+
+    # Level 1, inside one (key, day): strictly earlier times (RANGE frame), and
+    # the running position in (time, order) order.
+    day = Window.partitionBy(*keys, chunk)
+    earlier = day.orderBy("_tn").rangeBetween(UNBOUNDED, -1)
+    running = day.orderBy("_tn", *order).rowsBetween(UNBOUNDED, 0)
+    ev = ev.select(
+        "*",
+        F.coalesce(F.sum(cnt).over(earlier), F.lit(0)).alias("_nb1"),
+        F.max(F.when(cnt == 1, F.col(time))).over(earlier).alias("_tb1"),
+        F.sum(cnt).over(running).alias("_run1"),
+        *[F.coalesce(F.sum(e).over(earlier), F.lit(0.0)).alias(f"_sb1_{c}") for c, e in sum_cols.items()],
+        *[F.coalesce(F.sum(e).over(running), F.lit(0.0)).alias(f"_rs1_{c}") for c, e in sum_cols.items()],
     )
 
     # Level 2: day totals, running per key; at most one row per meeting and key.
-    t2 = t1.groupBy(*keys, chunk).agg(
-        F.sum("_n_t").alias("_n_c"),
-        F.max(F.when(F.col("_n_t") > 0, F.col(time))).alias("_tmax_c"),
-        *[F.sum(f"_s_{c}").alias(f"_sc_{c}") for c in sums],
+    t2 = ev.groupBy(*keys, chunk).agg(
+        F.sum(cnt).alias("_n_c"),
+        F.max(F.when(cnt == 1, F.col(time))).alias("_tmax_c"),
+        *[F.coalesce(F.sum(e), F.lit(0.0)).alias(f"_sc_{c}") for c, e in sum_cols.items()],
     )
     w2 = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(UNBOUNDED, -1)
     t2 = t2.select(
@@ -83,17 +92,16 @@ def position_rows(events: DataFrame, keys: Sequence[str], time: str, order: Sequ
         *[F.coalesce(F.sum(f"_sc_{c}").over(w2), F.lit(0.0)).alias(f"_sb2_{c}") for c in sums],
     )
 
-    state = t1.join(t2, [*keys, chunk]).select(
-        *keys, time,
-        (F.col("_nb1") + F.col("_nb2")).cast("long").alias("_before"),
-        F.coalesce(F.col("_tb1"), F.col("_tb2")).alias("_prev_time"),
-        *[(F.col(f"_sb1_{c}") + F.col(f"_sb2_{c}")).alias(f"_before_{c}") for c in sums],
-    )
-    out = ev.join(state, [*keys, time])
-    out = out.withColumn("_seq", F.when(cnt == 1, F.col("_before") + F.col("_rank_t")))
+    out = ev.join(t2, [*keys, chunk])
+    out = out.withColumn("_before", (F.col("_nb1") + F.col("_nb2")).cast("long")) \
+        .withColumn("_prev_time", F.coalesce(F.col("_tb1"), F.col("_tb2"))) \
+        .withColumn("_seq", F.when(cnt == 1, F.col("_nb2") + F.col("_run1")))
     for c in sums:
-        out = out.withColumn(f"_cum_{c}", F.when(cnt == 1, F.col(f"_before_{c}") + F.col(f"_cs_{c}")))
-    return out.drop("_rank_t", *[f"_cs_{c}" for c in sums])
+        out = out.withColumn(f"_before_{c}", F.col(f"_sb1_{c}") + F.col(f"_sb2_{c}")) \
+            .withColumn(f"_cum_{c}", F.when(cnt == 1, F.col(f"_sb2_{c}") + F.col(f"_rs1_{c}")))
+    helpers = ["_tn", "_nb1", "_tb1", "_run1", "_nb2", "_tb2",
+               *[f"_{p}_{c}" for c in sums for p in ("sb1", "rs1", "sb2")]]
+    return out.drop(*helpers)
 
 
 def lookback_sums(positioned: DataFrame, keys: Sequence[str], n: int, sums: Sequence[str]) -> DataFrame:

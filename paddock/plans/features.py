@@ -112,8 +112,9 @@ def top3_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def card_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The same form features for each upcoming card entrant."""
     cards = latest_cards(spark, root)
-    fe = feat.form_features(typed_period(spark, root, end=None), feat.card_targets(cards))
-    return cards.select("id").join(fe, "id", "left").fillna(feat.DEFAULTS).select(*CARD_FEATURE_COLUMNS)
+    targets = materialize(feat.card_targets(cards), "card-targets")
+    fe = feat.form_features(typed_period(spark, root, end=None), targets)
+    return targets.select("id").join(fe, "id", "left").fillna(feat.DEFAULTS).select(*CARD_FEATURE_COLUMNS)
 
 
 def card_history_match(spark: SparkSession, root: str) -> DataFrame:

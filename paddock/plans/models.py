@@ -20,7 +20,7 @@ from paddock.models import features as feat
 from paddock.operators import evaluation, history, probabilities, validate
 from paddock.plans.cards import RUN_TIME, predictions_layout
 from paddock.plans.features import latest_cards, win_place_training_rows
-from paddock.session import ensure_checkpoint_dir, work_path
+from paddock.session import ensure_checkpoint_dir, materialize, work_path
 from paddock.sources import store
 from paddock.operators.calendar import recent_meetings
 from paddock.sources.tables import read_calendar, read_table, table_path
@@ -174,8 +174,10 @@ def train_top3_ranker(spark: SparkSession, root: str, params: B.BoostParams = QU
 def card_features_for(spark: SparkSession, root: str, cards: DataFrame, manifest: dict) -> DataFrame:
     """Card features aligned to a bundle: history from its start date, odds
     features zeroed when the bundle was trained without them."""
-    fe = feat.card_feature_table(read_table(spark, root, "race_results"), cards, manifest["history_start"],
-                                 manifest["end"], manifest["h2h_years"])
+    hist = materialize(feat.in_period(feat.typed_history(read_table(spark, root, "race_results")),
+                                      manifest["history_start"], None), "typed-history")
+    targets = materialize(feat.card_targets(cards), "card-targets")
+    fe = feat.form_features(hist, targets, manifest["end"], manifest["h2h_years"])
     fe = cards.select("id").join(fe, "id", "left").fillna(feat.DEFAULTS)
     for c in manifest["numeric"]:
         if c not in fe.columns:
