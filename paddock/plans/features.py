@@ -14,6 +14,7 @@ from paddock.operators import evaluation, form, h2h, history, reports
 from paddock.operators.calendar import RECENT_MEETINGS_SQL
 from paddock.operators.cards import LATEST_CARDS_CTE
 from paddock.operators.evaluation import MONTHLY_FOLDS_SQL
+from paddock.operators.form import ENTITY_FORM_SQL, RECENT_FORM_SQL
 from paddock.operators.history import PRIOR_RUN_SUMMARY_SQL
 from paddock.operators.reports import HORSE_CODE_SQL
 from paddock.session import materialize
@@ -288,3 +289,33 @@ ODDS_BASELINE_SUMMARY_SQL = f"""
 SELECT avg(precision) AS precision, avg(recall) AS recall, avg(f1) AS f1, count(*) AS folds
 FROM ({ODDS_BASELINE_BACKTEST_SQL}) m
 """
+
+# The training table: the stored results cut to the training period (the CTE
+# shadows the stored view, so every feature query below sees only that period),
+# each feature query run over it, and the parts joined by row id.
+TOP3_FEATURE_TABLE_SQL = f"""
+WITH race_results AS (SELECT * FROM main.race_results
+                      WHERE race_date BETWEEN DATE '2021-09-01' AND DATE '2026-08-01'),
+t AS ({_TYPED}),
+rf AS ({RECENT_FORM_SQL}),
+pace AS ({PACE_PROFILE_SQL}),
+ent AS ({ENTITY_FORM_SQL}),
+db AS ({DRAW_BIAS_SQL}),
+hh AS ({H2H_VS_FIELD_SQL})
+SELECT t.id, t.top3, t.act_wt_num AS act_wt, t.declared_wt_num AS declared_wt,
+       coalesce(t.draw_num, -1.0) AS draw_no, t.win_odds_num AS win_odds,
+       CAST(coalesce(t.distance, -1) AS INTEGER) AS distance, CAST(coalesce(t.race_no, 0) AS INTEGER) AS race_no_int,
+       coalesce(rf.avg_finish_pos_last3, 99.0) AS avg_finish_pos_last3,
+       coalesce(rf.best_finish_pos_last3, 99.0) AS best_finish_pos_last3,
+       coalesce(rf.avg_lbw_last3, 9.9) AS avg_lbw_last3,
+       coalesce(rf.trend_finish_pos_last3, 0.0) AS trend_finish_pos_last3,
+       coalesce(hh.h2h_avg_vs_field, 0.5) AS h2h_avg_vs_field,
+       coalesce(pace.pace_front_tendency, 0.0) AS pace_front_tendency,
+       coalesce(ent.horse_top3_rate_5, 0.0) AS horse_top3_rate_5,
+       coalesce(ent.jockey_top3_rate_200, 0.0) AS jockey_top3_rate_200,
+       coalesce(ent.trainer_top3_rate_200, 0.0) AS trainer_top3_rate_200,
+       coalesce(db.draw_bias_rate, 0.0) AS draw_bias_rate
+FROM t LEFT JOIN rf USING (id) LEFT JOIN pace USING (id) LEFT JOIN ent USING (id) LEFT JOIN db USING (id)
+     LEFT JOIN hh USING (id)
+WHERE t.horse_key IS NOT NULL
+"""
