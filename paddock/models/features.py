@@ -67,13 +67,15 @@ def card_targets(cards: DataFrame) -> DataFrame:
 
 
 def form_features(history: DataFrame, targets: DataFrame | None = None, end: str = END,
-                  years: int | None = H2H_YEARS) -> DataFrame:
+                  years: int | None = H2H_YEARS, pairs: DataFrame | None = None) -> DataFrame:
     """All 25 numeric features, the label (for history rows) and the raw category
     columns, one row per target with a horse key (every history row by default).
 
     ``history`` is ``typed_history`` rows already limited to the history period;
     ``targets`` are ``card_targets`` rows. Head-to-head records and draw bias
-    count only races from ``end`` minus ``years``.
+    count only races from ``end`` minus ``years``. ``pairs`` is a stored
+    ``pair_history`` of the same history and period (see ``cached_pair_history``);
+    without it the pair history is built here.
     """
     base = history if targets is None else targets
     base = base.where(F.col("horse_key").isNotNull())
@@ -90,12 +92,14 @@ def form_features(history: DataFrame, targets: DataFrame | None = None, end: str
     else:
         db = form.draw_bias(draw_hist, targets)
         runners = targets
-    race_pairs = h2h.race_pairs(recent_hist)
-    if targets is not None:
-        # Only pairs led by a target's horse can be looked up; each kept pair keeps its whole history.
-        horses = targets.select(F.col("horse_key").alias("horse_i")).where(F.col("horse_i").isNotNull()).distinct()
-        race_pairs = race_pairs.join(horses, "horse_i", "left_semi")
-    pairs = h2h.pair_history(race_pairs, end, years)
+    if pairs is None:
+        race_pairs = h2h.race_pairs(recent_hist)
+        if targets is not None:
+            # Only pairs led by a target's horse can be looked up; each kept pair keeps its whole history.
+            horses = targets.select(F.col("horse_key").alias("horse_i")).where(F.col("horse_i").isNotNull()) \
+                .distinct()
+            race_pairs = race_pairs.join(horses, "horse_i", "left_semi")
+        pairs = h2h.pair_history(race_pairs, end, years)
     hh = h2h.h2h_vs_field(runners, pairs)
 
     cols = [

@@ -18,6 +18,7 @@ from paddock.operators.form import ENTITY_FORM_SQL, RECENT_FORM_SQL
 from paddock.operators.history import PRIOR_RUN_SUMMARY_SQL
 from paddock.operators.reports import HORSE_CODE_SQL
 from paddock.session import materialize
+from paddock.sources.cache import cache_root
 from paddock.sources.tables import read_calendar, read_table, table_path
 
 END = feat.END
@@ -65,9 +66,14 @@ def race_pairs(spark: SparkSession, root: str) -> DataFrame:
     return h2h.race_pairs(_typed(spark, root)).drop("event_time")
 
 
-def pair_history(spark: SparkSession, root: str, end: str = END, years: int = 2) -> DataFrame:
-    """Running head-to-head win rate of each ordered pair over recent races."""
-    return h2h.pair_history(h2h.race_pairs(_typed(spark, root)), end, years)
+def pair_history(spark: SparkSession, root: str, end: str = END, years: int = 2,
+                 cache: str | None = None) -> DataFrame:
+    """Running head-to-head win rate of each ordered pair over recent races,
+    stored as a reusable cache (under ``cache``, by default the shared cache
+    folder) keyed by a fingerprint of the input rows and the period; it is
+    rebuilt when either changes."""
+    folder = cache or f"{cache_root(spark)}/pair-history"
+    return h2h.cached_pair_history(_typed(spark, root), folder, end, years)
 
 
 def h2h_vs_field(spark: SparkSession, root: str, end: str = END, years: int = 2) -> DataFrame:
@@ -104,10 +110,17 @@ def typed_period(spark: SparkSession, root: str, start: str | None = feat.START,
     return materialize(feat.in_period(feat.typed_history(_results(spark, root)), start, end), "typed-history")
 
 
+def top3_training_table(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """All training-period features (numeric, label and raw categories), with
+    the head-to-head history read from, or saved to, the pair-history cache."""
+    hist = typed_period(spark, root)
+    pairs = h2h.cached_pair_history(hist, cache or f"{cache_root(spark)}/pair-history", feat.END, feat.H2H_YEARS)
+    return feat.form_features(hist, None, pairs=pairs)
+
+
 def top3_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The top-3 model's features and label for every past runner in the training period."""
-    hist = typed_period(spark, root)
-    return feat.form_features(hist, None).select(*TOP3_FEATURE_COLUMNS)
+    return top3_training_table(spark, root).select(*TOP3_FEATURE_COLUMNS)
 
 
 def card_feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from paddock.models import boosting as B
 from paddock.models import features as feat
 from paddock.operators import evaluation, history, probabilities, validate
 from paddock.plans.cards import RUN_TIME, predictions_layout
-from paddock.plans.features import latest_cards, win_place_training_rows
+from paddock.plans.features import latest_cards, top3_training_table, win_place_training_rows
 from paddock.session import ensure_checkpoint_dir, materialize, work_path
 from paddock.sources import store
 from paddock.operators.calendar import recent_meetings
@@ -36,9 +36,10 @@ def training_features(spark: SparkSession, root: str) -> DataFrame:
     """The top-3 feature table of the training period, written once and reused.
 
     Written with ``checkpoint`` to the shared checkpoint folder, so repeated
-    fits read a stored table rather than recomputing the feature lineage."""
+    fits read a stored table rather than recomputing the feature lineage. The
+    head-to-head history comes from the pair-history cache, built on first use."""
     ensure_checkpoint_dir(spark)
-    return feat.top3_feature_table(read_table(spark, root, "race_results")).checkpoint()
+    return top3_training_table(spark, root).checkpoint()
 
 
 def _years_before(end: str, years: int | None) -> str | None:

@@ -88,3 +88,24 @@ def test_features_do_not_depend_on_partitioning(spark, odd):
     a = _rounded(form.entity_form(feat.typed_history(results)))
     b = _rounded(form.entity_form(feat.typed_history(results.repartition(3, "id"))))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_pair_history_cache_is_reused_and_rebuilt_on_change(spark, odd):
+    import os
+    import tempfile
+
+    from paddock.operators import h2h
+
+    folder = tempfile.mkdtemp(prefix="pair-cache-")
+    typed = feat.typed_history(read_table(spark, odd, "race_results"))
+    first = h2h.cached_pair_history(typed, folder)
+    again = h2h.cached_pair_history(typed, folder)
+    assert first.inputFiles() == again.inputFiles()
+    assert len(os.listdir(folder)) == 1
+    changed = typed.withColumn("pla_num", F.when(F.col("id") == typed.agg(F.max("id")).first()[0], F.lit(1.0))
+                               .otherwise(F.col("pla_num")))
+    h2h.cached_pair_history(changed, folder)
+    h2h.cached_pair_history(typed, folder, years=3)
+    assert len(os.listdir(folder)) == 3
+    want = h2h.pair_history(h2h.race_pairs(typed))
+    assert _rounded(first).exceptAll(_rounded(want)).count() == 0 and first.count() == want.count()
