@@ -83,9 +83,8 @@ def form_features(history: DataFrame, targets: DataFrame | None = None, end: str
     recent_hist = history if cutoff is None else history.where(F.col("race_date") >= cutoff)
     draw_hist = recent_hist.where(F.col("race_date") <= F.lit(end).cast("date"))
 
-    rf = form.recent_form(history, targets).drop("horse_key", "event_time")
-    pace = form.pace_profile(history, targets)
-    ent = form.entity_form(history, targets)
+    horse = form.horse_form(history, targets)
+    riders = form.entity_form(history, targets, entities=form.ENTITY_WINDOWS[1:])
     if targets is None:
         db = form.draw_bias(draw_hist)
         runners = history
@@ -112,7 +111,7 @@ def form_features(history: DataFrame, targets: DataFrame | None = None, end: str
         *[F.coalesce(F.col(c), F.lit("UNK")).alias(f"{c}_raw") for c in CATEGORIES],
     ]
     out = base.select(*cols)
-    for part in (rf, hh, pace, ent, db):
+    for part in (horse, hh, riders, db):
         out = out.join(part, "id", "left")
     return out.fillna(DEFAULTS)
 

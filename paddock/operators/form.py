@@ -112,6 +112,43 @@ def pace_profile(history: DataFrame, targets: DataFrame | None = None, n: int =
     )
 
 
+def horse_form(history: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Every horse-keyed feature from one pass over the horse's history: the
+    ``recent_form`` columns (latest 3 earlier runs), the ``pace_profile``
+    columns (latest 5), and ``horse_prev_runs``, ``horse_top3_rate_5`` and
+    ``horse_days_since`` as ``entity_form`` defines them. The latest 5 earlier
+    runs hold everything the three need, so the horse's rows are positioned and
+    gathered once. One row per target with a horse key and event time."""
+    cols = ["pla_num", "lbw_num", "rp_early", "rp_mid", "rp_late", "top3"]
+    ev = _events(history, targets, F.col("horse_key"), cols)
+    pos = _positioned(ev)
+    recent = lookback_rows(pos, ["_key"], ["_src", "id"], 5, cols)
+    keep = pos.where(F.col("_src") == (0 if targets is None else 1)) \
+        .select("_src", "id", "event_time", "_before", "_prev_time")
+    out = keep.join(recent, ["_src", "id"], "left")
+    last3 = F.slice(F.coalesce(F.col("_recent"), F.array()), 1, 3)
+    places = F.transform(last3, _field("pla_num"))
+    full = (F.size(F.filter(places, lambda x: x.isNotNull())) == 3) & (F.size(places) == 3)
+    pace = {c: F.coalesce(array_mean(F.transform("_recent", _field(c))), F.lit(0.0))
+            for c in ["rp_early", "rp_mid", "rp_late"]}
+    top3 = F.transform("_recent", _field("top3"))
+    days = text.days_between("event_time", "_prev_time")
+    return out.select(
+        "id",
+        F.coalesce(array_mean(places), F.lit(99.0)).alias("avg_finish_pos_last3"),
+        F.coalesce(F.array_min(places).cast("double"), F.lit(99.0)).alias("best_finish_pos_last3"),
+        F.coalesce(array_mean(F.transform(last3, _field("lbw_num"))), F.lit(9.9)).alias("avg_lbw_last3"),
+        F.when(full, (F.get(places, 2) - F.get(places, 0)) / 2.0).otherwise(F.lit(0.0))
+        .alias("trend_finish_pos_last3"),
+        pace["rp_early"].alias("rp_early_mean5"), pace["rp_mid"].alias("rp_mid_mean5"),
+        pace["rp_late"].alias("rp_late_mean5"), (F.lit(0.0) - pace["rp_early"]).alias("pace_front_tendency"),
+        F.col("_before").cast("int").alias("horse_prev_runs"),
+        F.coalesce(array_mean(top3), F.lit(0.0)).alias("horse_top3_rate_5"),
+        F.when(F.col("_prev_time").isNull(), F.lit(DEBUT_DAYS))
+        .otherwise(F.least(F.greatest(days, F.lit(0.0)), F.lit(DEBUT_DAYS))).alias("horse_days_since"),
+    )
+
+
 def lagged_rate(history: DataFrame, targets: DataFrame | None, key: Column, n: int, value: str = "top3") -> DataFrame:
     """For each target: ``prev_runs`` (earlier counted rows of its key), ``rate``
     (mean ``value`` over the latest ``n`` of them, 0 when none) and ``days_since``
