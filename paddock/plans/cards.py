@@ -206,9 +206,11 @@ def shrink_to_base_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def base_rates_row(spark: SparkSession, root: str) -> dict:
-    """The two base rates as scalar subquery columns."""
-    rows = win_place_training_rows(spark, root)
-    return {"won_rate": rows.select(F.avg("won")).scalar(), "placed_rate": rows.select(F.avg("placed")).scalar()}
+    """The two base rates as literal columns, from one aggregation over the
+    training rows (only the two means reach the driver); NULL without rows."""
+    rates = win_place_training_rows(spark, root).agg(F.avg("won").alias("won_rate"),
+                                                    F.avg("placed").alias("placed_rate")).first()
+    return {k: F.lit(rates[k]).cast("double") for k in ("won_rate", "placed_rate")}
 
 
 def sanitize_prediction_rows(spark: SparkSession, root: str) -> DataFrame:
