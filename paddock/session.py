@@ -32,15 +32,19 @@ def local_session(app: str = "paddock", cores: int | str = "*", memory: str = "8
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when none is set.
+    """Return the shared checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and is
-    used as is. A local session without one gets a fresh folder of its own.
+    ``spark.checkpoint.dir`` names a folder on a file system every executor
+    sees, and is used as is. Only a local session without one gets a fresh
+    private folder; on a cluster a missing setting is an error, because a folder
+    on one machine would not survive the loss of that machine.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster session")
     folder = configured or tempfile.mkdtemp(prefix="paddock-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()

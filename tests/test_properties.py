@@ -109,3 +109,25 @@ def test_pair_history_cache_is_reused_and_rebuilt_on_change(spark, odd):
     assert len(os.listdir(folder)) == 3
     want = h2h.pair_history(h2h.race_pairs(typed))
     assert _rounded(first).exceptAll(_rounded(want)).count() == 0 and first.count() == want.count()
+
+
+def test_upserts_are_idempotent(spark, odd):
+    import datetime as dt
+
+    from paddock.operators import cards as cards_op
+    from paddock.sources import store
+
+    current = read_table(spark, odd, "future_races")
+    updates = cards.card_updates(read_table(spark, odd, "card_pages"))
+    once = cards_op.upsert_cards(current, updates)
+    twice = cards_op.upsert_cards(once, updates)
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice.select(*once.columns)).count() == 0
+
+    at = dt.datetime(2028, 1, 1, tzinfo=dt.timezone.utc)
+    published = read_table(spark, odd, "prior_predictions")
+    new = cards.predictions_layout(cards.market_prediction_updates(cards.latest_cards(spark, odd)))
+    one = store.upsert_by_id(published, new, at)
+    two = store.upsert_by_id(one, new, at)
+    assert one.count() == two.count() == one.select("id").distinct().count()
+    assert one.exceptAll(two.select(*one.columns)).count() == 0
