@@ -69,7 +69,7 @@ def card_targets(cards: DataFrame) -> DataFrame:
 def form_features(history: DataFrame, targets: DataFrame | None = None, end: str = END,
                   years: int | None = H2H_YEARS, pairs: DataFrame | None = None) -> DataFrame:
     """All 25 numeric features, the label (for history rows) and the raw category
-    columns, one row per target with a horse key (every history row by default).
+    columns, one row per target (per history row with a horse key by default).
 
     ``history`` is ``typed_history`` rows already limited to the history period;
     ``targets`` are ``card_targets`` rows. Head-to-head records and draw bias
@@ -77,8 +77,9 @@ def form_features(history: DataFrame, targets: DataFrame | None = None, end: str
     ``pair_history`` of the same history and period (see ``cached_pair_history``);
     without it the pair history is built here.
     """
-    base = history if targets is None else targets
-    base = base.where(F.col("horse_key").isNotNull())
+    # Training rows need a horse; a card without one still gets its rider,
+    # trainer and draw features (horse features take their defaults).
+    base = history.where(F.col("horse_key").isNotNull()) if targets is None else targets
     cutoff = h2h_cutoff(end, years)
     recent_hist = history if cutoff is None else history.where(F.col("race_date") >= cutoff)
     draw_hist = recent_hist.where(F.col("race_date") <= F.lit(end).cast("date"))

@@ -332,3 +332,67 @@ FROM t LEFT JOIN rf USING (id) LEFT JOIN pace USING (id) LEFT JOIN ent USING (id
      LEFT JOIN hh USING (id)
 WHERE t.horse_key IS NOT NULL
 """
+
+# Card entrants as targets that are not history: each card row looks up the
+# stored runs strictly before its own event time (history from the training
+# start), its draw group in the results' vocabulary, and the head-to-head rates
+# against the other card horses in its race.
+_CARD_TRACK = (rf"CASE WHEN upper(regexp_replace(coalesce(surface, ''), '\s', '', 'g')) IN ('ALLWEATHER', 'AWT') "
+               rf"THEN 'ALL WEATHER TRACK' ELSE nullif({D.strip_ws(r"regexp_replace(upper(track), '[\s\p{Z}]*COURSE[\s\p{Z}]*$', '')")}, '') END")
+
+
+def _card_rate_sql(name: str, key: str, n: int) -> str:
+    return f"""
+{name} AS (SELECT id, count(*) AS runs, avg(top3) FILTER (WHERE k <= {n}) AS rate, max(bt) AS last_t FROM (
+    SELECT ck.id, b.top3, b.event_time AS bt,
+           row_number() OVER (PARTITION BY ck.id ORDER BY b.event_time DESC, b.id DESC) AS k
+    FROM ck JOIN h b ON b.{key} = ck.{key} AND b.event_time < ck.event_time) x GROUP BY id)"""
+
+
+CARD_FEATURE_TABLE_SQL = f"""
+WITH race_results AS (SELECT * FROM main.race_results WHERE race_date >= DATE '2021-09-01'),
+h AS ({_TYPED}),
+c AS ({LATEST_CARDS_CTE}),
+ck AS (SELECT id, race_date, course, race_no, {D.horse_key('horse')} AS horse_key, jockey, trainer,
+              {D.event_time()} AS event_time, coalesce(distance, -1) AS dist, {_CARD_TRACK} AS trk,
+              coalesce(going, 'UNK') AS gng, coalesce(CAST(draw_no AS DOUBLE), -1.0) AS drw FROM c),
+rf AS (SELECT id, avg(pla_num) AS m, min(pla_num) AS b, avg(lbw_num) AS l, count(pla_num) AS cnt,
+              max(CASE WHEN k = 1 THEN pla_num END) AS newest, max(CASE WHEN k = 3 THEN pla_num END) AS oldest
+       FROM (SELECT ck.id, b.pla_num, b.lbw_num,
+                    row_number() OVER (PARTITION BY ck.id ORDER BY b.event_time DESC, b.id DESC) AS k
+             FROM ck JOIN h b ON b.horse_key = ck.horse_key AND b.event_time < ck.event_time) x
+       WHERE k <= 3 GROUP BY id),
+{_card_rate_sql("hs", "horse_key", 5)},
+{_card_rate_sql("js", "jockey", 200)},
+{_card_rate_sql("ts", "trainer", 200)},
+dh AS (SELECT id, course, coalesce(distance, -1) AS dist, track AS trk, coalesce(going, 'UNK') AS gng,
+              coalesce(draw_num, -1.0) AS drw, event_time, top3
+       FROM h WHERE race_date BETWEEN DATE '2024-08-01' AND DATE '2026-08-01'),
+db AS (SELECT id, avg(top3) AS r FROM (
+         SELECT ck.id, b.top3, row_number() OVER (PARTITION BY ck.id ORDER BY b.event_time DESC, b.id DESC) AS k
+         FROM ck JOIN dh b ON b.course IS NOT DISTINCT FROM ck.course AND b.dist = ck.dist
+           AND b.trk IS NOT DISTINCT FROM ck.trk AND b.gng = ck.gng AND b.drw = ck.drw
+           AND b.event_time < ck.event_time) x WHERE k <= 200 GROUP BY id),
+t AS (SELECT * FROM h),
+{_PAIRS}, {_PAIR_HISTORY},
+runners AS (SELECT id, race_date, course, race_no, event_time, horse_key FROM ck
+            WHERE horse_key IS NOT NULL AND {_RACE_OK}),
+opp AS (SELECT DISTINCT race_date, course, race_no, horse_key FROM runners),
+q AS (SELECT r.id, r.horse_key AS horse_i, o.horse_key AS horse_j, r.event_time
+      FROM runners r JOIN opp o USING (race_date, course, race_no) WHERE r.horse_key <> o.horse_key),
+s AS (SELECT DISTINCT horse_i, horse_j, event_time, h2h_rate FROM ph),
+hh AS (SELECT q.id, avg(s.h2h_rate) AS a FROM q ASOF JOIN s
+         ON q.horse_i = s.horse_i AND q.horse_j = s.horse_j AND q.event_time > s.event_time GROUP BY q.id)
+SELECT ck.id,
+       coalesce(rf.m, 99.0) AS avg_finish_pos_last3, coalesce(rf.b, 99.0) AS best_finish_pos_last3,
+       coalesce(rf.l, 9.9) AS avg_lbw_last3,
+       CASE WHEN rf.cnt = 3 THEN (rf.oldest - rf.newest) / 2.0 ELSE 0.0 END AS trend_finish_pos_last3,
+       CAST(coalesce(hs.runs, 0) AS INTEGER) AS horse_prev_runs, coalesce(hs.rate, 0.0) AS horse_top3_rate_5,
+       CASE WHEN hs.last_t IS NULL THEN 9999.0
+            ELSE least(greatest(epoch_us(ck.event_time - hs.last_t) / 86400000000.0, 0.0), 9999.0) END
+         AS horse_days_since,
+       coalesce(js.rate, 0.0) AS jockey_top3_rate_200, coalesce(ts.rate, 0.0) AS trainer_top3_rate_200,
+       coalesce(db.r, 0.0) AS draw_bias_rate, coalesce(hh.a, 0.5) AS h2h_avg_vs_field
+FROM ck LEFT JOIN rf USING (id) LEFT JOIN hs USING (id) LEFT JOIN js USING (id) LEFT JOIN ts USING (id)
+     LEFT JOIN db USING (id) LEFT JOIN hh USING (id)
+"""
