@@ -148,9 +148,13 @@ def win_place_training_rows(spark: SparkSession, root: str, n: int = 400) -> Dat
     last run's placing and odds known (debuts excluded)."""
     results = _results(spark, root)
     calendar = read_calendar(spark, table_path(root, "racedates"))
-    recent = cal.recent_meetings(results, calendar, n).select("id", "pla")
-    feats = history.prior_run_summary(history.history_rows(results))
-    rows = recent.join(feats, "id").where(F.col("last_place").isNotNull() & F.col("last_odds").isNotNull())
+    hist = history.history_rows(results)
+    # The recent rows are scored as targets over all stored history: only their
+    # horses' runs are positioned, and a row never counts runs of its own date.
+    recent = hist.join(cal.recent_meetings(results, calendar, n).select("id", "pla"), "id")
+    feats = history.prior_run_summary(hist, recent)
+    rows = recent.select("id", "pla").join(feats, "id") \
+        .where(F.col("last_place").isNotNull() & F.col("last_odds").isNotNull())
     place = text.integer_value("pla")
     return rows.withColumn("placed", F.when(place.between(1, 3), 1).otherwise(0)) \
         .withColumn("won", F.when(place == 1, 1).otherwise(0))
