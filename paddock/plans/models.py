@@ -108,10 +108,13 @@ def save_and_reload_bundle(spark: SparkSession, root: str, params: B.BoostParams
     return a.join(b, "id").withColumn("kind", F.lit(loaded["kind"]))
 
 
-def backtest(fe: DataFrame, params: B.BoostParams, odds_mode: str = "drop") -> DataFrame:
+def backtest(fe: DataFrame, params: B.BoostParams, odds_mode: str = "drop",
+             folds: DataFrame | None = None) -> DataFrame:
     """Walk-forward backtest: for each monthly fold with rows on both sides, fit
-    on the past and score the validation months at p >= 0.5."""
-    folds = evaluation.monthly_folds(fe).collect()
+    on the past and score the validation months at p >= 0.5. ``folds`` (bounds
+    and row counts, at most one row per race month) default to the folds of the
+    feature rows themselves."""
+    folds = (evaluation.monthly_folds(fe) if folds is None else folds).collect()
     metrics = None
     for f in folds:
         train = fe.where(F.col("race_date") < F.lit(f["train_end"]))
@@ -149,12 +152,16 @@ def fit_ranker_bundle(spark: SparkSession, fe: DataFrame, params: B.BoostParams,
 
 def fit_top3_models(spark: SparkSession, root: str, params: B.BoostParams = QUICK_TOP3,
                     ranker_params: B.BoostParams = QUICK_RANKER, out_dir: str | None = None) -> DataFrame:
-    """Backtest the classifier over monthly folds, then fit and save the
-    classifier and ranker bundles on the whole period. Returns fold metrics; the
+    """Backtest the classifier over the monthly folds of the stored results in
+    the training period (bounds and row counts as ``monthly_folds`` gives them;
+    fits use the feature rows), then fit and save the classifier and ranker
+    bundles on the whole period. Returns fold metrics; the
     mean over folds is written next to the bundles."""
     fe = training_features(spark, root)
     base = out_dir or work_path(spark, "top3-models")
-    metrics = backtest(fe, params).checkpoint()
+    folds = evaluation.monthly_folds(evaluation.in_period(read_table(spark, root, "race_results"), feat.START,
+                                                          feat.END))
+    metrics = backtest(fe, params, folds=folds).checkpoint()
     evaluation.cv_summary(metrics).write.mode("errorifexists").json(f"{base}/cv_summary")
     model, manifest = fit_top3_classifier(fe, params)
     B.save_bundle(spark, f"{base}/classifier", "classifier", manifest, pipeline=model)
