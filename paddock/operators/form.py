@@ -193,22 +193,29 @@ def entity_form(history: DataFrame, targets: DataFrame | None = None,
     return out.fillna(fills)
 
 
-def draw_group(df: DataFrame) -> Column:
-    """Conditions a draw is judged in: course, distance, track, going and draw."""
-    return F.struct(
-        F.col("course").alias("course"),
-        F.coalesce(F.col("distance"), F.lit(-1)).alias("distance"),
-        F.col("track").alias("track"),
-        F.coalesce(F.col("going"), F.lit("UNK")).alias("going"),
-        F.coalesce(F.col("draw_num"), F.lit(-1.0)).alias("draw"),
-    )
+DRAW_KEYS = ("course", "distance", "track", "going", "draw")
+
+
+def draw_group(df: DataFrame, keys: tuple[str, ...] = DRAW_KEYS) -> Column:
+    """Conditions a draw is judged in: by default course, distance, track, going
+    and draw. Scoring cards without going, as the original scoring code did, is
+    ``keys`` without 'going'."""
+    parts = {
+        "course": F.col("course"),
+        "distance": F.coalesce(F.col("distance"), F.lit(-1)),
+        "track": F.col("track"),
+        "going": F.coalesce(F.col("going"), F.lit("UNK")),
+        "draw": F.coalesce(F.col("draw_num"), F.lit(-1.0)),
+    }
+    return F.struct(*[parts[k].alias(k) for k in keys])
 
 
-def draw_bias(history: DataFrame, targets: DataFrame | None = None, n: int = 200) -> DataFrame:
+def draw_bias(history: DataFrame, targets: DataFrame | None = None, n: int = 200,
+              keys: tuple[str, ...] = DRAW_KEYS) -> DataFrame:
     """Top-3 rate of the same draw in the same conditions over the previous ``n``
     such runs (0 when none). ``history`` needs the typed columns plus ``distance``,
     ``track`` and ``going``; NULL course or track form their own group."""
-    st = lagged_rate(history, targets, draw_group(history), n)
+    st = lagged_rate(history, targets, draw_group(history, keys), n)
     return st.select("id", F.col("rate").alias("draw_bias_rate"))
 
 

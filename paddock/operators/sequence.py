@@ -161,9 +161,10 @@ def array_mode(arr: Column) -> Column:
 
 
 def asof_strict(queries: DataFrame, states: DataFrame, keys: Sequence[str], time: str,
-                values: Sequence[str]) -> DataFrame:
+                values: Sequence[str], strict: bool = True) -> DataFrame:
     """For each query row, the ``values`` of the latest state row with equal
-    ``keys`` and a time strictly before the query's; NULL when there is none.
+    ``keys`` and a time strictly before the query's (at or before it when
+    ``strict`` is False); NULL when there is none.
 
     Both sides are tagged and unioned, then one window per key carries the
     latest state forward as a single struct, so a NULL field is never filled
@@ -178,8 +179,10 @@ def asof_strict(queries: DataFrame, states: DataFrame, keys: Sequence[str], time
         if c not in s.columns:
             s = s.withColumn(c, F.lit(None).cast(q.schema[c].dataType))
     u = q.unionByName(s.select(*q.columns))
-    # Queries sort before states of the same time, so equal times never match.
-    w = Window.partitionBy(*keys).orderBy(time, "_side").rowsBetween(UNBOUNDED, -1)
+    # Strict: queries sort before states of the same time, so equal times never
+    # match. Otherwise states sort first and a query sees a state of its own time.
+    side = F.col("_side").asc() if strict else F.col("_side").desc()
+    w = Window.partitionBy(*keys).orderBy(time, side).rowsBetween(UNBOUNDED, -1)
     u = u.withColumn("_found", F.last("_state", ignorenulls=True).over(w))
     out = u.where(F.col("_side") == 0).drop("_side", "_state")
     for v in values:

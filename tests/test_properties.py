@@ -131,3 +131,21 @@ def test_upserts_are_idempotent(spark, odd):
     two = store.upsert_by_id(one, new, at)
     assert one.count() == two.count() == one.select("id").distinct().count()
     assert one.exceptAll(two.select(*one.columns)).count() == 0
+
+
+def test_head_to_head_switch_only_adds_the_own_race(spark, odd):
+    from paddock.operators import h2h
+
+    typed = feat.typed_history(read_table(spark, odd, "race_results"))
+    pairs = h2h.pair_history(h2h.race_pairs(typed))
+    strict = h2h.h2h_vs_field(typed, pairs)
+    loose = h2h.h2h_vs_field(typed, pairs, strict=False)
+    assert strict.count() == loose.count()
+    changed = strict.alias("a").join(loose.alias("b"), "id").where(F.col("a.h2h_avg_vs_field")
+                                                                   != F.col("b.h2h_avg_vs_field"))
+    assert changed.count() > 0
+    # Every runner that finished in a race with another finisher has seen that
+    # race's result under the loose rule, so it never keeps the 0.5 default.
+    finished = typed.where(F.col("pla_num").isNotNull() & F.col("horse_key").isNotNull())
+    assert loose.join(finished.select("id"), "id").where(F.col("h2h_avg_vs_field") == 0.5).count() < \
+        strict.join(finished.select("id"), "id").where(F.col("h2h_avg_vs_field") == 0.5).count()
