@@ -146,11 +146,25 @@ def category_vocabulary(features: DataFrame, columns: list[str] = CATEGORIES) ->
     return counts.withColumn("dropped", F.when(F.col("position") == 1, 1).otherwise(0).cast("int"))
 
 
+ODDS_MODES = ("drop", "keep", "zero")
+
+
 def model_features(odds_mode: str = "drop", declared_weight: bool = False) -> list[str]:
-    """Numeric feature names for a model: without the odds features unless
-    ``odds_mode`` is 'keep', and without the declared weight (cards lack it)
-    unless asked for."""
+    """Numeric feature names for a model, and without the declared weight (cards
+    lack it) unless asked for. ``odds_mode``: 'drop' trains without the odds
+    features; 'keep' trains and scores with them; 'zero' trains with them and
+    scores with them set to 0 (see ``mask_odds``)."""
+    if odds_mode not in ODDS_MODES:
+        raise ValueError(f"odds_mode must be one of {ODDS_MODES}")
     names = [f for f in FEATURES if declared_weight or f != "declared_wt"]
-    if odds_mode != "keep":
+    if odds_mode == "drop":
         names = [f for f in names if not any(w in f for w in ODDS_WORDS)]
     return names
+
+
+def mask_odds(rows: DataFrame, numeric: list[str], odds_mode: str) -> DataFrame:
+    """Scoring rows with every odds feature set to 0 when the bundle's mode is
+    'zero'; unchanged otherwise."""
+    if odds_mode != "zero":
+        return rows
+    return rows.withColumns({c: F.lit(0.0) for c in numeric if any(w in c for w in ODDS_WORDS)})

@@ -180,8 +180,9 @@ def train_top3_ranker(spark: SparkSession, root: str, params: B.BoostParams = QU
 
 
 def card_features_for(spark: SparkSession, root: str, cards: DataFrame, manifest: dict) -> DataFrame:
-    """Card features aligned to a bundle: history from its start date, odds
-    features zeroed when the bundle was trained without them."""
+    """Card features aligned to a bundle: history from its start date, features
+    the bundle lacks added as 0, and odds features zeroed when the bundle's odds
+    mode is 'zero'."""
     hist = materialize(feat.in_period(feat.typed_history(read_table(spark, root, "race_results")),
                                       manifest["history_start"], None), "typed-history")
     targets = materialize(feat.card_targets(cards), "card-targets")
@@ -190,6 +191,7 @@ def card_features_for(spark: SparkSession, root: str, cards: DataFrame, manifest
     for c in manifest["numeric"]:
         if c not in fe.columns:
             fe = fe.withColumn(c, F.lit(0.0))
+    fe = feat.mask_odds(fe, manifest["numeric"], manifest["odds_mode"])
     return B.fill_missing(fe, manifest["numeric"])
 
 

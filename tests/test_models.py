@@ -72,3 +72,12 @@ def test_ranker_orders_planted_ability(spark):
     scored = B.score_bundle(bundle, B.fill_missing(data, bundle["manifest"]["numeric"]))
     means = {r.top3: r.s for r in scored.groupBy("top3").agg(F.avg("score").alias("s")).collect()}
     assert means[1] > means[0]
+
+
+def test_odds_modes(spark):
+    rows = spark.createDataFrame([(1, 3.5, 0.2)], "id long, win_odds double, act_wt double")
+    assert "win_odds" not in feat.model_features("drop")
+    assert "win_odds" in feat.model_features("keep") and "win_odds" in feat.model_features("zero")
+    zeroed = feat.mask_odds(rows, ["win_odds", "act_wt"], "zero").first()
+    kept = feat.mask_odds(rows, ["win_odds", "act_wt"], "keep").first()
+    assert (zeroed.win_odds, zeroed.act_wt, kept.win_odds) == (0.0, 0.2, 3.5)
