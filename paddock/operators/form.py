@@ -198,8 +198,7 @@ DRAW_KEYS = ("course", "distance", "track", "going", "draw")
 
 def draw_group(df: DataFrame, keys: tuple[str, ...] = DRAW_KEYS) -> Column:
     """Conditions a draw is judged in: by default course, distance, track, going
-    and draw. Scoring cards without going, as the original scoring code did, is
-    ``keys`` without 'going'."""
+    and draw. Judging draws without the going is ``keys`` without 'going'."""
     parts = {
         "course": F.col("course"),
         "distance": F.coalesce(F.col("distance"), F.lit(-1)),
