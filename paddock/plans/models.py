@@ -285,3 +285,24 @@ def predict_win_place_cards(spark: SparkSession, root: str, params: B.BoostParam
     store.write_snapshot(spark, out, out_dir or work_path(spark, "race-predictions"))
     return out
 
+
+
+def ranker_holdout_ndcg(spark: SparkSession, root: str, params: B.BoostParams = QUICK_RANKER) -> DataFrame:
+    """Ranking quality on held-out races: fit the pairwise ranker on all but the
+    last three race months, rank the held-out races by its score and by the
+    market (shortest win odds first), and report each order's mean NDCG@3 over
+    races with a top-3 finisher. One row per order: ``model``, ``races``,
+    ``ndcg_at_3``."""
+    fe = training_features(spark, root)
+    train, held = held_out_split(fe)
+    path = work_path(spark, "ranker-holdout")
+    fit_ranker_bundle(spark, train, params, path)
+    bundle = B.load_bundle(spark, path)
+    scored = B.score_bundle(bundle, B.fill_missing(held, bundle["manifest"]["numeric"]))
+    market = held.withColumn("score", -F.col("win_odds"))
+    parts = []
+    for name, rows in (("ranker", scored), ("market", market)):
+        ndcg = evaluation.race_ndcg(rows.select(*RACE, "id", "score", "top3"), RACE, "score", "top3")
+        parts.append(ndcg.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("races"),
+                              F.avg("ndcg").alias("ndcg_at_3")))
+    return parts[0].unionByName(parts[1])

@@ -81,3 +81,21 @@ def test_odds_modes(spark):
     zeroed = feat.mask_odds(rows, ["win_odds", "act_wt"], "zero").first()
     kept = feat.mask_odds(rows, ["win_odds", "act_wt"], "keep").first()
     assert (zeroed.win_odds, zeroed.act_wt, kept.win_odds) == (0.0, 0.2, 3.5)
+
+
+def test_race_ndcg_by_hand(spark):
+    from paddock.operators.evaluation import race_ndcg
+
+    # Made-up races: in race 1 the top-3 runners are ranked 1, 3 and 4; race 2
+    # is ranked perfectly; race 3 has no top-3 runner and is left out.
+    rows = [(1, 1, 0.9, 1), (1, 2, 0.8, 0), (1, 3, 0.7, 1), (1, 4, 0.6, 1), (1, 5, None, 0),
+            (2, 6, 0.5, 1), (2, 7, 0.1, 0),
+            (3, 8, 0.3, 0)]
+    df = spark.createDataFrame(rows, "race int, id int, score double, top3 int")
+    got = {r.race: r.ndcg for r in race_ndcg(df, ["race"], "score", "top3").collect()}
+    import math
+
+    dcg = 1 + 1 / math.log2(4)
+    ideal = 1 + 1 / math.log2(3) + 1 / math.log2(4)
+    assert set(got) == {1, 2}
+    assert abs(got[1] - dcg / ideal) < 1e-12 and abs(got[2] - 1.0) < 1e-12
