@@ -85,3 +85,29 @@ def test_card_headers(spark):
     assert head.race_info == "Class 3 - 1650m  ALL WEATHER  B+2 Course  GOOD TO YIELDING"
     assert (head.race_class, head.distance, head.surface, head.track, head.going) == (
         "Class 3", 1650, "ALL WEATHER", "B+2 COURSE", "GOOD")
+
+
+ODD_RESULT_PAGE = """<html><body>
+<table><tr><td>Class&nbsp;3 - 1650M
+ - Handicap</td></tr><tr><td>GOING : Yielding</td><td>COURSE : ALL WEATHER TRACK</td></tr></table>
+<table><tr><td>Pla.</td></tr>
+<tr><td>&nbsp;2 DH&nbsp;</td><td>4</td><td>R&amp;B STAR (Z9)</td><td>A&nbsp;Rider (-2)</td>
+    <td><table><tr><td>inner</td></tr></table></td></tr>
+<tr></tr>
+</table></body></html>"""
+
+
+def test_odd_result_page(spark):
+    parsed = _pages(spark, ("HV", 1, ODD_RESULT_PAGE))
+    rows = extract.extract_result_rows(parsed).collect()
+    assert rows[0].pla == "2 DH" and rows[0].horse == "R&B STAR (Z9)" and rows[0].jockey == "A Rider (-2)"
+    assert rows[0].declared_wt == "N/A"
+    head = extract.extract_result_headers(parsed).first()
+    assert (head.race_info, head.race_class, head.distance) == ("Class 3 - 1650M", "Class 3", 1650)
+    cond = extract.extract_result_conditions(parsed).first()
+    assert (cond.surface, cond.track, cond.going) == ("ALL WEATHER TRACK", "ALL WEATHER TRACK", "YIELDING")
+
+
+def test_repeated_pages_repeat_rows(spark):
+    parsed = _pages(spark, ("ST", 3, RESULT_PAGE), ("ST", 3, RESULT_PAGE))
+    assert extract.extract_result_rows(parsed).count() == 4
