@@ -111,3 +111,26 @@ def test_odd_result_page(spark):
 def test_repeated_pages_repeat_rows(spark):
     parsed = _pages(spark, ("ST", 3, RESULT_PAGE), ("ST", 3, RESULT_PAGE))
     assert extract.extract_result_rows(parsed).count() == 4
+
+
+def test_ingest_reports_rows_that_break_store_rules(spark):
+    import tempfile
+
+    from paddock.plans import cards
+    from paddock.sources import store
+    from paddock.sources.schemas import schema
+
+    long_name = "X" * 120 + " (K1)"
+    page = RESULT_PAGE.replace("FAST ONE (K101)", long_name)
+    pages = spark.createDataFrame([(DAY, "ST", 3, "u3", page), (DAY, "ST", 4, "u4", RESULT_PAGE)],
+                                  "race_date date, course string, race_no int, url string, html string")
+    results = spark.createDataFrame([], schema("race_results"))
+    calendar = spark.createDataFrame([(7, DAY)], "id int, RaceDate date")
+    rows = cards.ingest_rows(pages, results, calendar, None)
+    base = tempfile.mkdtemp(prefix="ingest-")
+    loaded = store.append_results(spark, rows, base)
+    rejected = spark.read.parquet(f"{base}/rejected")
+    assert loaded.count() == 3 and rejected.count() == 1
+    bad = rejected.first()
+    assert (bad.reason, bad.race_no, bad.raceDateId) == ("too_long:horse", 3, 7)
+    assert loaded.select("id").distinct().count() == 3
