@@ -67,6 +67,12 @@ def one_page_per_race(pages: DataFrame) -> DataFrame:
         .select(*RACE, F.col("_p.url").alias("url"), F.col("_p.html").alias("html"))
 
 
+def parsed_result_pages(pages: DataFrame) -> DataFrame:
+    """Parsed pages that have a result table, so an empty page never stands for its race."""
+    parsed = parse_pages(pages)
+    return parsed.where(extract.result_table(F.col("tables")).isNotNull())
+
+
 def card_updates(card_pages: DataFrame) -> DataFrame:
     """Card rows from pages, one per card key, with headers and claims applied."""
     parsed = parse_pages(one_page_per_race(card_pages))
@@ -93,11 +99,13 @@ def ingest_rows(pages: DataFrame, results: DataFrame, calendar: DataFrame, meeti
     None), for races not stored yet, one page per race, with headers, conditions,
     the calendar id and ``reason`` (NULL when the row may be stored)."""
     if meetings is not None:
-        days = F.broadcast(meetings.select(F.col("RaceDate").alias("race_date")).distinct())
+        days = meetings.select(F.col("RaceDate").alias("race_date")).distinct()
         pages = pages.join(days, "race_date", "left_semi")
     stored = results.select(*RACE).where(F.col("race_date").isNotNull()).distinct()
     pages = pages.join(stored, RACE, "left_anti")
-    parsed = extract.with_result_headers(parse_pages(one_page_per_race(pages)))
+    parsed = parsed_result_pages(pages.withColumn("_pick", F.xxhash64("url", "html")))
+    one = parsed.groupBy(*RACE).agg(F.min_by(F.struct("url", "texts", "tables"), "_pick").alias("_p"))
+    parsed = extract.with_result_headers(one.select(*RACE, "_p.*"))
     rows = extract.extract_result_rows(parsed, carry=tuple(extract.RESULT_HEADERS))
     return result_store_rows(rows, calendar)
 
@@ -105,8 +113,8 @@ def ingest_rows(pages: DataFrame, results: DataFrame, calendar: DataFrame, meeti
 def result_store_rows(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Extracted rows with headers in the store's layout: the calendar id of the
     race date and ``reason``, the first store rule the row breaks (NULL when it
-    may be stored). The calendar is a fixed-size dimension, so it is broadcast."""
-    ids = F.broadcast(calendar.select(F.col("RaceDate").alias("race_date"), F.col("id").alias("raceDateId")))
+    may be stored)."""
+    ids = calendar.select(F.col("RaceDate").alias("race_date"), F.col("id").alias("raceDateId"))
     out = rows.join(ids, "race_date", "left")
     limits = [(c, n) for c, n in RESULT_TEXT_LIMITS if c not in ("race_class", "surface", "track", "going")]
     reason = F.lit(None).cast("string")
@@ -124,12 +132,15 @@ def ingest_result_pages(spark: SparkSession, root: str, offset: int = 1, size: i
                         store_dir: str | None = None) -> DataFrame:
     """Load pending result pages: extract rows of races not stored yet, append
     them with new ids under ``store_dir`` and keep rejected rows apart with a reason.
-    Returns the loaded rows."""
+    Races that earlier runs loaded into ``store_dir`` are skipped too. Returns the
+    rows that this run loaded."""
     results = read_table(spark, root, "race_results")
     calendar = read_calendar(spark, table_path(root, "racedates"))
     meetings = cal.pending_meetings(calendar, results, offset, size)
-    rows = ingest_rows(read_table(spark, root, "result_pages"), results, calendar, meetings)
     target = store_dir or work_path(spark, "results")
+    earlier = store.loaded_results(spark, target)
+    stored = results.select(*RACE) if earlier is None else results.select(*RACE).unionByName(earlier.select(*RACE))
+    rows = ingest_rows(read_table(spark, root, "result_pages"), stored, calendar, meetings)
     loaded = store.append_results(spark, rows, target)
     return loaded.select(*INGEST_COLUMNS)
 
@@ -137,8 +148,8 @@ def ingest_result_pages(spark: SparkSession, root: str, offset: int = 1, size: i
 def expected_races(spark: SparkSession, root: str, limits: dict[str, int] | None = None,
                    offset: int = 1, size: int = 20) -> DataFrame:
     """Races to fetch for pending meetings: race 1 up to the course's limit for
-    each course whose race-1 page that day has a result table. Only the pending
-    meetings (at most ``size`` rows) are broadcast."""
+    each course whose race-1 page that day has a result table. Only pages of the
+    pending meetings are parsed."""
     results = read_table(spark, root, "race_results")
     calendar = read_calendar(spark, table_path(root, "racedates"))
     pages = read_table(spark, root, "result_pages")
@@ -147,12 +158,9 @@ def expected_races(spark: SparkSession, root: str, limits: dict[str, int] | None
     lim = pages.groupBy("course").agg(F.max("race_no").alias("_seen"))
     mapping = F.create_map(*[x for k, v in known.items() for x in (F.lit(k), F.lit(v))])
     lim = lim.select("course", F.coalesce(mapping[F.col("course")], F.col("_seen")).alias("limit"))
-    first = pages.where(F.col("race_no") == 1).select("race_date", "course", F.col("html").contains("Pla.")
-                                                      .alias("_maybe"), "html").where("_maybe")
-    parsed = parse_pages(first.drop("_maybe"))
-    ok = parsed.where(extract.result_table(F.col("tables")).isNotNull()).select("race_date", "course").distinct()
     days = meetings.select(F.col("RaceDate").alias("race_date"))
-    ok = ok.join(F.broadcast(days), "race_date", "left_semi").join(lim, "course")
+    first = pages.where(F.col("race_no") == 1).select("race_date", "course", "html").join(days, "race_date", "left_semi")
+    ok = parsed_result_pages(first).select("race_date", "course").distinct().join(lim, "course")
     return ok.select("race_date", "course", F.explode(F.sequence(F.lit(1), F.col("limit"))).alias("race_no"))
 
 
@@ -181,11 +189,6 @@ def podium_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return probabilities.podium_probabilities(probabilities.odds_weights(latest_cards(spark, root)))
 
 
-def podium_monte_carlo(spark: SparkSession, root: str, draws: int = 10_000) -> DataFrame:
-    """Sampled podium chances from market odds, 10,000 draws per race."""
-    return probabilities.podium_monte_carlo(probabilities.odds_weights(latest_cards(spark, root)), draws=draws)
-
-
 def _card_runs(cards: DataFrame, results: DataFrame) -> DataFrame:
     """Earlier-date runs of each card horse under its win/place name."""
     targets = cards.select("id", text.winplace_name("horse").alias("name_wp"), "race_date", "race_no")
@@ -219,9 +222,6 @@ def sanitize_prediction_rows(spark: SparkSession, root: str) -> DataFrame:
     return validate.sanitize(rows).select("id", "proba_top3", "win_odds", "place_odds", "horse", "jockey", "trainer")
 
 
-RUN_TIME = dt.datetime(2028, 1, 1, tzinfo=dt.timezone.utc)
-
-
 def market_prediction_updates(cards: DataFrame) -> DataFrame:
     """Stand-in top-3 predictions from the market: each entrant's share of its
     race's summed 1/odds (0 without positive odds, NULL for a race with no weight),
@@ -233,18 +233,78 @@ def market_prediction_updates(cards: DataFrame) -> DataFrame:
     return probabilities.rank_in_race(scored).drop("_w")
 
 
-def upsert_prior_predictions(spark: SparkSession, root: str, run_time: dt.datetime = RUN_TIME,
+def published_predictions(spark: SparkSession, root: str, store_dir: str) -> DataFrame | None:
+    """The latest published version under ``store_dir``, else the stored table, else None."""
+    latest = store.read_latest(spark, store_dir)
+    if latest is not None:
+        return latest
+    fs, p = store._fs(spark, table_path(root, "prior_predictions"))
+    return read_table(spark, root, "prior_predictions") if fs.exists(p) else None
+
+
+def upsert_prior_predictions(spark: SparkSession, root: str, run_time: dt.datetime | None = None,
                              store_dir: str | None = None) -> DataFrame:
     """Upsert stand-in market predictions into the published table by id and
-    write the merged table as a new snapshot version."""
-    current = read_table(spark, root, "prior_predictions")
-    updates = market_prediction_updates(latest_cards(spark, root))
-    merged = store.upsert_by_id(current, predictions_layout(updates), run_time)
+    write the merged table as a new snapshot version. Touched rows are stamped
+    ``run_time``, by default the current time."""
     target = store_dir or work_path(spark, "predictions")
+    updates = market_prediction_updates(latest_cards(spark, root))
+    current = published_predictions(spark, root, target)
+    merged = store.upsert_by_id(current, predictions_layout(updates), run_time or dt.datetime.now(dt.timezone.utc))
     out = store.write_snapshot(spark, merged, target)
     return out.select("id", "proba_top3", "pred_top3", "rank_in_race", "updated_at")
 
 
+def _report_order() -> list[F.Column]:
+    order = [F.asc_nulls_last(c) for c in ("race_date", "course_raw", "race_no", "rank_in_race")]
+    return [*order, F.desc_nulls_last("proba_top3"), F.asc_nulls_last("id")]
+
+
+def export_ranked_predictions(spark: SparkSession, root: str, csv_dir: str | None = None) -> DataFrame:
+    """The published top-3 table as a CSV report in race and rank order, read back
+    with ``line_no``, each row's place in the report. NaN becomes NULL."""
+    path = csv_dir or work_path(spark, "ranked-report")
+    rows = read_table(spark, root, "prior_predictions").drop("updated_at")
+    rows = rows.select(*[F.nullif(F.col(c), F.lit(float("nan"))).alias(c) if t == "double" else F.col(c)
+                         for c, t in rows.dtypes])
+    store.export_csv(rows.orderBy(*_report_order()), path)
+    back = store.read_csv(spark, path, rows.schema)
+    # Lines are counted within a day; the days before it add their rows.
+    day = Window.partitionBy("race_date").orderBy(*_report_order())
+    days = back.groupBy(F.col("race_date").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(F.asc_nulls_last("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    lined = back.withColumn("_line", F.row_number().over(day)).join(days, F.col("race_date").eqNullSafe(F.col("_day")))
+    return lined.select((F.col("_before") + F.col("_line")).alias("line_no"), *rows.columns)
+
+
+def win_place_layout(shrunk: DataFrame) -> DataFrame:
+    """Entrants with win and place probabilities and their exact podium chances, as published."""
+    pod = probabilities.podium_probabilities(shrunk.select(
+        "id", *RACE, F.coalesce("win_probability", F.lit(0.0)).alias("w"),
+        F.coalesce("place_probability", F.lit(0.0)).alias("p")))
+    return shrunk.join(pod, "id", "left").select(
+        "race_date", "course", F.col("race_no").cast("long"), F.col("horse_no").cast("long"), "horse",
+        "win_probability", "place_probability", "mc_win_pct", "mc_2nd_pct", "mc_3rd_pct", "mc_top3_pct")
+
+
+def replace_race_predictions(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Publish market win and place chances from the first and then from the latest
+    scrape of each card; the table read back holds the second run's entrants only."""
+    target = store_dir or work_path(spark, "race-predictions")
+    cards = read_table(spark, root, "future_races").dropna(subset=cards_op.CARD_KEY)
+    values = F.struct("id", "horse", "win_odds", "place_odds")
+
+    def chance(odds: str) -> F.Column:
+        return F.when((F.col(odds) > 0) & ~F.isnan(odds), F.least(F.lit(1.0), 1.0 / F.col(odds)))
+
+    for pick in (F.min_by, F.max_by):
+        rows = cards.groupBy(*cards_op.CARD_KEY).agg(pick(values, F.col("id")).alias("_r"))
+        rows = rows.select(*cards_op.CARD_KEY, "_r.*").withColumn("win_probability", chance("win_odds"))
+        store.write_snapshot(spark, win_place_layout(rows.withColumn("place_probability", chance("place_odds"))), target)
+    return store.read_latest(spark, target)
+
+
 def predictions_layout(scored: DataFrame) -> DataFrame:
     """Card rows with scores in the published table's columns (without ``updated_at``)."""
     return scored.select(

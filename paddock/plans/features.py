@@ -148,11 +148,9 @@ def win_place_training_rows(spark: SparkSession, root: str, n: int = 400) -> Dat
     last run's placing and odds known (debuts excluded)."""
     results = _results(spark, root)
     calendar = read_calendar(spark, table_path(root, "racedates"))
-    hist = history.history_rows(results)
-    # The recent rows are scored as targets over all stored history: only their
-    # horses' runs are positioned, and a row never counts runs of its own date.
-    recent = hist.join(cal.recent_meetings(results, calendar, n).select("id", "pla"), "id")
-    feats = history.prior_run_summary(hist, recent)
+    # Earlier runs count only if they lie in the recent meetings too, as on scoring.
+    recent = cal.recent_meetings(results, calendar, n)
+    feats = history.prior_run_summary(history.history_rows(recent))
     rows = recent.select("id", "pla").join(feats, "id") \
         .where(F.col("last_place").isNotNull() & F.col("last_odds").isNotNull())
     place = text.integer_value("pla")
@@ -274,8 +272,9 @@ FROM g
 """
 
 WIN_PLACE_ROWS_SQL = f"""
+WITH recent_results AS (SELECT * FROM race_results WHERE id IN (SELECT id FROM ({RECENT_MEETINGS_SQL}) rm))
 SELECT r.id, {D.integer_value('r.pla')} AS pl
-FROM ({RECENT_MEETINGS_SQL}) rm JOIN ({PRIOR_RUN_SUMMARY_SQL}) prs USING (id) JOIN race_results r USING (id)
+FROM ({PRIOR_RUN_SUMMARY_SQL.replace("race_results", "recent_results")}) prs JOIN recent_results r USING (id)
 WHERE prs.last_place IS NOT NULL AND prs.last_odds IS NOT NULL
 """
 

@@ -16,6 +16,8 @@ it computes the same rows again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ def committed_runs(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]
         path = f"{store_dir.rstrip('/')}/{name}"
         if st.isDirectory() and name.startswith(RUN) and fs.exists(store._fs(spark, f"{path}/_SUCCESS")[1]):
             runs.append((int(name[len(RUN):].split("-")[0]), path))
-    return sorted(runs)
+    # One run for each mark: a repeated run wrote the same rows.
+    return sorted({mark: path for mark, path in sorted(runs, reverse=True)}.items())
 
 
 def read_form_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -51,20 +54,34 @@ def read_form_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
     return spark.read.parquet(*paths).select(*STORE_COLUMNS) if paths else None
 
 
+def with_meeting(results: DataFrame) -> DataFrame:
+    """``id`` and ``raceDateId`` of every result row. A row without a meeting takes
+    that of its date, or 0, so that the first update has it."""
+    days = results.where(F.col("race_date").isNotNull()).groupBy(F.col("race_date").alias("_day"))
+    days = days.agg(F.max("raceDateId").alias("_id"))
+    return results.join(days, F.col("race_date") == F.col("_day"), "left").select(
+        "id", F.coalesce("raceDateId", "_id", F.lit(0)).alias("raceDateId"))
+
+
+def _draw_period(rows: DataFrame) -> DataFrame:
+    """Rows in the years that draw rates are taken from."""
+    return rows.where(F.col("race_date").between(F.add_months(F.lit(feat.END).cast("date"), -12 * feat.H2H_YEARS),
+                                                 F.lit(feat.END).cast("date")))
+
+
 def new_meeting_features(results: DataFrame, since: int, up_to: int) -> DataFrame:
     """Features of result rows of meetings in ``(since, up_to]``, from history of
     meetings up to ``up_to``. Horse-keyed history is cut to the horses that ran
     in those meetings before it is positioned."""
-    loaded = results.where(F.col("raceDateId") <= up_to)
-    history = feat.typed_history(loaded.drop("raceDateId")).join(
-        loaded.select("id", "raceDateId"), "id")
+    meetings = with_meeting(results)
+    history = feat.typed_history(results).drop("raceDateId").join(meetings, "id").where(F.col("raceDateId") <= up_to)
     targets = history.where(F.col("raceDateId") > since).where(F.col("event_time").isNotNull())
     horses = targets.select("horse_key").where(F.col("horse_key").isNotNull()).distinct()
     horse_history = history.join(horses, "horse_key", "left_semi")
     rf = form.recent_form(horse_history, targets).drop("horse_key", "event_time")
     pace = form.pace_profile(horse_history, targets)
     ent = form.entity_form(history, targets)
-    draw = form.draw_bias(history, targets)
+    draw = form.draw_bias(_draw_period(history), _draw_period(targets))
     out = targets.select("id", "raceDateId", "race_date", "course", "race_no", "horse_key")
     for part in (rf, pace, ent, draw):
         out = out.join(part, "id", "left")
@@ -75,12 +92,12 @@ def update_form_store(spark: SparkSession, results: DataFrame, store_dir: str, u
     """Append features of meetings after the store's high-water mark up to
     ``up_to`` (the last loaded meeting by default). Returns the new mark."""
     runs = committed_runs(spark, store_dir)
-    since = runs[-1][0] if runs else 0
+    since = runs[-1][0] if runs else -1
     last = results.agg(F.max("raceDateId")).first()[0] or 0
     up_to = last if up_to is None else min(up_to, last)
     if up_to <= since:
         return since
-    target = f"{store_dir.rstrip('/')}/{RUN}{up_to:09d}-from{since:09d}"
+    target = f"{store_dir.rstrip('/')}/{RUN}{up_to:09d}-{uuid.uuid4().hex[:8]}"
     new_meeting_features(results, since, up_to).write.mode("errorifexists").parquet(target)
     return up_to
 

@@ -1,13 +1,13 @@
 """Model jobs: fit, backtest, save and score the top-3 and win/place models.
 
-``QUICK`` is a light preset for interactive and scheduled smoke runs; the
-presets in ``paddock.models.boosting`` (800 and 200 trees) are the defaults of
-every function here.
+Every job fits the full presets of ``paddock.models.boosting`` (800 and 200
+trees) unless it is given others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -18,7 +18,7 @@ from paddock.functions import text
 from paddock.models import boosting as B
 from paddock.models import features as feat
 from paddock.operators import evaluation, history, probabilities, validate
-from paddock.plans.cards import RUN_TIME, predictions_layout
+from paddock.plans.cards import predictions_layout, published_predictions, win_place_layout
 from paddock.plans.features import latest_cards, top3_training_table, win_place_training_rows
 from paddock.session import ensure_checkpoint_dir, materialize, work_path
 from paddock.sources import store
@@ -26,9 +26,6 @@ from paddock.operators.calendar import recent_meetings
 from paddock.sources.tables import read_calendar, read_table, table_path
 
 RACE = ["race_date", "course", "race_no"]
-QUICK_TOP3 = B.BoostParams(trees=40, depth=6, rate=0.05, subsample=0.9, colsample=0.9, seed=42)
-QUICK_RANKER = B.BoostParams(trees=8, depth=6, rate=0.05, subsample=0.9, colsample=0.9, seed=42)
-QUICK_WIN_PLACE = B.BoostParams(trees=30, depth=4, rate=0.05, subsample=0.8, colsample=0.8, seed=42)
 CAT_COLS = [f"{c}_raw" for c in feat.CATEGORIES]
 
 
@@ -81,19 +78,19 @@ def held_out_split(features: DataFrame, months: int = 3) -> tuple[DataFrame, Dat
     return features.where(F.col("race_date") < cut), features.where(F.col("race_date") >= cut)
 
 
-def train_top3_classifier(spark: SparkSession, root: str, params: B.BoostParams = QUICK_TOP3,
-                          bundle_dir: str | None = None) -> DataFrame:
+def train_top3_classifier(spark: SparkSession, root: str, params: B.BoostParams = B.TOP3,
+                          bundle_dir: str | None = None, odds_mode: str = "drop") -> DataFrame:
     """Fit on all but the last three race months, save the bundle, and return
     each held-out runner's top-3 probability."""
     fe = training_features(spark, root)
     train, held = held_out_split(fe)
-    model, manifest = fit_top3_classifier(train, params)
+    model, manifest = fit_top3_classifier(train, params, odds_mode)
     B.save_bundle(spark, bundle_dir or work_path(spark, "top3-classifier"), "classifier", manifest, pipeline=model)
     scored = B.positive_probability(model.transform(B.fill_missing(held, manifest["numeric"])))
     return scored.select("id", "p_top3")
 
 
-def save_and_reload_bundle(spark: SparkSession, root: str, params: B.BoostParams = QUICK_TOP3,
+def save_and_reload_bundle(spark: SparkSession, root: str, params: B.BoostParams = B.TOP3,
                            bundle_dir: str | None = None) -> DataFrame:
     """Fit, save, reload and score held-out runners with both copies."""
     fe = training_features(spark, root)
@@ -150,8 +147,8 @@ def fit_ranker_bundle(spark: SparkSession, fe: DataFrame, params: B.BoostParams,
     B.save_bundle(spark, path, "ranker", manifest, trees=trees, encoder=enc)
 
 
-def fit_top3_models(spark: SparkSession, root: str, params: B.BoostParams = QUICK_TOP3,
-                    ranker_params: B.BoostParams = QUICK_RANKER, out_dir: str | None = None) -> DataFrame:
+def fit_top3_models(spark: SparkSession, root: str, params: B.BoostParams = B.TOP3,
+                    ranker_params: B.BoostParams = B.TOP3, out_dir: str | None = None) -> DataFrame:
     """Backtest the classifier over the monthly folds of the stored results in
     the training period (bounds and row counts as ``monthly_folds`` gives them;
     fits use the feature rows), then fit and save the classifier and ranker
@@ -169,7 +166,7 @@ def fit_top3_models(spark: SparkSession, root: str, params: B.BoostParams = QUIC
     return metrics
 
 
-def train_top3_ranker(spark: SparkSession, root: str, params: B.BoostParams = QUICK_RANKER,
+def train_top3_ranker(spark: SparkSession, root: str, params: B.BoostParams = B.TOP3,
                       bundle_dir: str | None = None) -> DataFrame:
     """Fit the pairwise race ranker, save it, and return every training runner's score."""
     fe = training_features(spark, root)
@@ -196,8 +193,8 @@ def card_features_for(spark: SparkSession, root: str, cards: DataFrame, manifest
 
 
 def predict_top3_cards(spark: SparkSession, root: str, bundle_dir: str | None = None,
-                       params: B.BoostParams = QUICK_TOP3, run_time: dt.datetime = RUN_TIME,
-                       out_dir: str | None = None) -> DataFrame:
+                       params: B.BoostParams = B.TOP3, run_time: dt.datetime | None = None,
+                       out_dir: str | None = None, odds_mode: str = "drop") -> DataFrame:
     """Score the latest card rows with a saved top-3 bundle (fitted and saved
     first when none is given), publish per-race shares, ranks and top-3 flags:
     sanitised rows are upserted into the prediction table as a new snapshot and
@@ -205,7 +202,7 @@ def predict_top3_cards(spark: SparkSession, root: str, bundle_dir: str | None =
     base = out_dir or work_path(spark, "top3-predictions")
     if bundle_dir is None:
         bundle_dir = f"{base}/bundle"
-        model, manifest = fit_top3_classifier(training_features(spark, root), params)
+        model, manifest = fit_top3_classifier(training_features(spark, root), params, odds_mode)
         B.save_bundle(spark, bundle_dir, "classifier", manifest, pipeline=model)
     bundle = B.load_bundle(spark, bundle_dir)
     cards = latest_cards(spark, root)
@@ -213,12 +210,13 @@ def predict_top3_cards(spark: SparkSession, root: str, bundle_dir: str | None =
     scored = B.score_bundle(bundle, fe).select("id", "score")
     rows = cards.join(scored, "id", "left")
     rows = probabilities.rank_in_race(probabilities.race_softmax(rows, "score"))
-    out = validate.sanitize(predictions_layout(rows))
-    current = read_table(spark, root, "prior_predictions")
-    merged = store.upsert_by_id(current, out, run_time)
+    # Scored once; the published table, the report and the result all read these rows.
+    out = materialize(validate.sanitize(predictions_layout(rows)), "scored-cards")
+    current = published_predictions(spark, root, f"{base}/published")
+    merged = store.upsert_by_id(current, out, run_time or dt.datetime.now(dt.timezone.utc))
     store.write_snapshot(spark, validate.sanitize(merged), f"{base}/published")
     report = probabilities.ranked_report(out)
-    store.export_csv(report, f"{base}/csv")
+    store.export_csv(report, work_path(spark, "top3-report") if out_dir is None else f"{base}/csv-{uuid.uuid4().hex[:8]}")
     return out
 
 
@@ -250,7 +248,7 @@ def score_win_place(enc, win, place, rows: DataFrame) -> DataFrame:
     return B.positive_probability(place.transform(x), "p_place").drop(*spent)
 
 
-def train_win_place_models(spark: SparkSession, root: str, params: B.BoostParams = QUICK_WIN_PLACE) -> DataFrame:
+def train_win_place_models(spark: SparkSession, root: str, params: B.BoostParams = B.WIN_PLACE) -> DataFrame:
     """Fit the win and place classifiers on recent history and return both
     fitted probabilities for every training row."""
     ensure_checkpoint_dir(spark)
@@ -259,7 +257,7 @@ def train_win_place_models(spark: SparkSession, root: str, params: B.BoostParams
     return score_win_place(enc, win, place, train).select("id", "p_win", "p_place")
 
 
-def predict_win_place_cards(spark: SparkSession, root: str, params: B.BoostParams = QUICK_WIN_PLACE,
+def predict_win_place_cards(spark: SparkSession, root: str, params: B.BoostParams = B.WIN_PLACE,
                             out_dir: str | None = None) -> DataFrame:
     """Win and place probabilities for the latest card rows, shrunk to base rates
     by experience, with exact podium chances; replaces the prediction table."""
@@ -276,18 +274,12 @@ def predict_win_place_cards(spark: SparkSession, root: str, params: B.BoostParam
     scored = score_win_place(enc, win, place, feats.withColumn("won", F.lit(0)).withColumn("placed", F.lit(0)))
     ent = cards.select("id", *RACE, "horse_no", "horse").join(scored.select("id", "runs", "p_win", "p_place"), "id")
     shrunk = probabilities.shrink_to_base_rate(ent, F.lit(won_rate), F.lit(placed_rate))
-    pod = probabilities.podium_probabilities(shrunk.select(
-        "id", *RACE, F.coalesce("win_probability", F.lit(0.0)).alias("w"),
-        F.coalesce("place_probability", F.lit(0.0)).alias("p")))
-    out = shrunk.join(pod, "id", "left").select(
-        "race_date", "course", F.col("race_no").cast("long"), F.col("horse_no").cast("long"), "horse",
-        "win_probability", "place_probability", "mc_win_pct", "mc_2nd_pct", "mc_3rd_pct", "mc_top3_pct")
-    store.write_snapshot(spark, out, out_dir or work_path(spark, "race-predictions"))
-    return out
-
+    target = out_dir or work_path(spark, "race-predictions")
+    store.write_snapshot(spark, win_place_layout(shrunk), target)
+    return store.read_latest(spark, target)
 
 
-def ranker_holdout_ndcg(spark: SparkSession, root: str, params: B.BoostParams = QUICK_RANKER) -> DataFrame:
+def ranker_holdout_ndcg(spark: SparkSession, root: str, params: B.BoostParams = B.TOP3) -> DataFrame:
     """Ranking quality on held-out races: fit the pairwise ranker on all but the
     last three race months, rank the held-out races by its score and by the
     market (shortest win odds first), and report each order's mean NDCG@3 over

@@ -7,6 +7,8 @@ session's shared checkpoint location and leave the stored tables untouched.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,14 +107,24 @@ def field_sizes(spark: SparkSession, root: str) -> DataFrame:
     return reports.field_sizes(_results(spark, root, ["race_date", "course", "race_no", "pla"]))
 
 
-def quarantine_result_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Result rows that break a store rule, with the first rule broken."""
-    return validate.quarantine_result_rows(_results(spark, root), _calendar(spark, root))
+def quarantine_result_rows(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Result rows that break a store rule, with the first rule broken. The rows
+    that pass are written to ``loaded`` under ``store_dir`` (a new work folder by
+    default), the others with their reason to ``rejected``."""
+    base = (store_dir or work_path(spark, "quarantine")).rstrip("/")
+    ruled = validate.with_store_rule(_results(spark, root), _calendar(spark, root))
+    ruled.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{base}/rejected")
+    ruled.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{base}/loaded")
+    return spark.read.parquet(f"{base}/rejected").select("id", "reason")
 
 
 def load_calendar(spark: SparkSession, root: str) -> DataFrame:
-    """The meeting calendar with explicit types; see ``calendar_report`` for its checks."""
-    return _calendar(spark, root).select("id", "RaceDate")
+    """The meeting calendar with explicit types. Rows that break its rules stay,
+    and a warning says how many there are; ``calendar_report`` lists them."""
+    calendar = _calendar(spark, root).select("id", "RaceDate")
+    if broken := cal.calendar_problems(calendar).count():
+        warnings.warn(f"{broken} calendar rows repeat an id or lack an ascending date", stacklevel=2)
+    return calendar
 
 
 def calendar_report(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +178,8 @@ SELECT * EXCLUDE (distance, track, going) FROM ({D.typed_results()})
 """
 
 CALENDAR_REPORT_SQL = """
-WITH c AS (SELECT id, RaceDate, lag(RaceDate) OVER (ORDER BY id, RaceDate NULLS FIRST) AS prev,
+WITH c AS (SELECT id, RaceDate, last_value(RaceDate IGNORE NULLS) OVER (
+                  ORDER BY id, RaceDate NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
                   count(*) OVER (PARTITION BY id) AS n FROM racedates),
 r AS (SELECT id, RaceDate, CASE WHEN n > 1 THEN 'duplicate_id' WHEN RaceDate IS NULL THEN 'null_date'
                                WHEN prev IS NOT NULL AND RaceDate <= prev THEN 'not_ascending' END AS problem FROM c)

@@ -24,6 +24,6 @@ def test_incremental_equals_full_recompute(spark, odd):
     a = incremental.read_form_store(spark, stepped)
     b = incremental.read_form_store(spark, whole)
     assert len(incremental.committed_runs(spark, stepped)) == 4
-    assert a.count() == b.count() == results.where(F.col("raceDateId").isNotNull() & F.col("race_date").isNotNull()).count()
+    assert a.count() == b.count() == results.where(F.col("race_date").isNotNull()).count()
     rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in a.dtypes]
     assert a.select(*rounded).exceptAll(b.select(*rounded)).count() == 0

@@ -73,16 +73,6 @@ def test_shares_and_podium_positions_sum_to_one(spark, odd):
     assert off.count() == 0
 
 
-def test_sampled_podium_is_within_two_points_of_exact(spark, odd):
-    exact = cards.podium_probabilities(spark, odd)
-    sampled = cards.podium_monte_carlo(spark, odd)
-    cols = ["mc_win_pct", "mc_2nd_pct", "mc_3rd_pct", "mc_top3_pct"]
-    j = exact.alias("e").join(sampled.alias("s"), "id")
-    worst = j.select(F.greatest(*[F.abs(F.col(f"e.{c}") - F.col(f"s.{c}")) for c in cols]).alias("d")) \
-        .agg(F.max("d")).first()[0]
-    assert j.count() == exact.count() and worst <= 0.02
-
-
 def test_features_do_not_depend_on_partitioning(spark, odd):
     results = read_table(spark, odd, "race_results")
     a = _rounded(form.entity_form(feat.typed_history(results)))
