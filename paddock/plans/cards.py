@@ -255,7 +255,7 @@ def upsert_prior_predictions(spark: SparkSession, root: str, run_time: dt.dateti
     return out.select("id", "proba_top3", "pred_top3", "rank_in_race", "updated_at")
 
 
-def _report_order() -> list[F.Column]:
+def report_order() -> list[F.Column]:
     order = [F.asc_nulls_last(c) for c in ("race_date", "course_raw", "race_no", "rank_in_race")]
     return [*order, F.desc_nulls_last("proba_top3"), F.asc_nulls_last("id")]
 
@@ -267,10 +267,10 @@ def export_ranked_predictions(spark: SparkSession, root: str, csv_dir: str | Non
     rows = read_table(spark, root, "prior_predictions").drop("updated_at")
     rows = rows.select(*[F.nullif(F.col(c), F.lit(float("nan"))).alias(c) if t == "double" else F.col(c)
                          for c, t in rows.dtypes])
-    store.export_csv(rows.orderBy(*_report_order()), path)
+    store.export_csv(rows.orderBy(*report_order()), path)
     back = store.read_csv(spark, path, rows.schema)
     # Lines are counted within a day; the days before it add their rows.
-    day = Window.partitionBy("race_date").orderBy(*_report_order())
+    day = Window.partitionBy("race_date").orderBy(*report_order())
     days = back.groupBy(F.col("race_date").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(F.asc_nulls_last("_day")).rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

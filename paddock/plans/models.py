@@ -18,7 +18,7 @@ from paddock.functions import text
 from paddock.models import boosting as B
 from paddock.models import features as feat
 from paddock.operators import evaluation, history, probabilities, validate
-from paddock.plans.cards import predictions_layout, published_predictions, win_place_layout
+from paddock.plans.cards import predictions_layout, published_predictions, report_order, win_place_layout
 from paddock.plans.features import latest_cards, top3_training_table, win_place_training_rows
 from paddock.session import ensure_checkpoint_dir, materialize, work_path
 from paddock.sources import store
@@ -215,7 +215,7 @@ def predict_top3_cards(spark: SparkSession, root: str, bundle_dir: str | None =
     current = published_predictions(spark, root, f"{base}/published")
     merged = store.upsert_by_id(current, out, run_time or dt.datetime.now(dt.timezone.utc))
     store.write_snapshot(spark, validate.sanitize(merged), f"{base}/published")
-    report = probabilities.ranked_report(out)
+    report = out.orderBy(*report_order())
     store.export_csv(report, work_path(spark, "top3-report") if out_dir is None else f"{base}/csv-{uuid.uuid4().hex[:8]}")
     return out
 
