@@ -10,7 +10,7 @@ from paddock.functions import text
 from paddock.models import features as feat
 from paddock.operators import calendar as cal
 from paddock.operators import cards as cards_op
-from paddock.operators import evaluation, form, h2h, history, reports
+from paddock.operators import drift, evaluation, form, h2h, history, reports
 from paddock.operators.calendar import RECENT_MEETINGS_SQL
 from paddock.operators.cards import LATEST_CARDS_CTE
 from paddock.operators.evaluation import MONTHLY_FOLDS_SQL
@@ -131,6 +131,13 @@ def card_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return targets.select("id").join(fe, "id", "left").fillna(feat.DEFAULTS).select(*CARD_FEATURE_COLUMNS)
 
 
+def card_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per model feature, how far the upcoming cards lie from the training rows."""
+    targets = materialize(feat.card_targets(latest_cards(spark, root)), "card-targets")
+    cards = feat.form_features(typed_period(spark, root, end=None), targets)
+    return drift.value_drift(top3_training_table(spark, root), cards, feat.model_features("keep"))
+
+
 def card_history_match(spark: SparkSession, root: str) -> DataFrame:
     """Which card horses have stored history under their normalised name."""
     return reports.card_history_match(latest_cards(spark, root), _results(spark, root))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.functions import duck as D
 from paddock.functions import text
 from paddock.operators import calendar as cal
-from paddock.operators import form, reports, validate
+from paddock.operators import consolidate, form, reports, validate
 from paddock.session import work_path
 from paddock.sources.tables import read_calendar, read_table, table_path
 
@@ -102,6 +102,15 @@ def duplicate_race_audit(spark: SparkSession, root: str, out: str | None = None)
     return reports.duplicate_race_audit(results)
 
 
+def consolidate_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The results store with one row per runner of a race, written to ``out`` or a
+    new work folder and read back."""
+    target = out or work_path(spark, "consolidated-results")
+    rows = consolidate.consolidate_results(_results(spark, root), _calendar(spark, root))
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def field_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Runners and finishers per race."""
     return reports.field_sizes(_results(spark, root, ["race_date", "course", "race_no", "pla"]))
