@@ -1,61 +1,47 @@
-"""Near-duplicate embeddings by descent in a neighbour graph."""
+"""Near-duplicate embeddings: links found in hash tables, counted within connected groups."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.neighbours import curve_positions
 from paddock.llm.vectors import matrix, usable
 from paddock.session import materialize
 
-#: Neighbours kept for a vector while the graph is refined.
-LIST = 8
-#: Vectors compared with each other in one task.
+#: Vectors aimed at in a bucket of a hash table.
+BUCKET = 256
+#: Vectors in a slice; one task compares the vectors of two slices.
 SLICE = 1024
-#: Vectors whose links are searched exactly to audit the graph.
-AUDITED = 512
 
-_PAIRS = "a long, b long, score double"
 
-
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.99) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, missed: float = 1e-6) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row.
 
     Two vectors link if their labels are equal and not null and their cosine is at
     least ``least``. ``component_id`` is the smallest ``vec_id`` reachable by links;
     that row is kept. Vectors that are null, zero or hold null or non-finite
-    components link with nothing. Equal vectors enter the graph once.
-
-    The graph starts from neighbours along space-filling curves and is refined by
-    comparing the neighbours of each vector with one another, until no more links
-    turn up. A vector whose list is full of links has more of them: such lists are
-    enlarged to the whole connected group, compared in slices. The links of some
-    vectors are searched exactly; while the graph lacks too many of them, it grows
-    from further curves.
+    components link with nothing. Equal vectors are compared once.
+
+    Random hyperplanes deal the vectors of a label to buckets, in several tables,
+    and all vectors of a bucket are compared. There are so many tables that a link
+    shares no bucket with a chance of ``missed`` at most, whatever the other
+    vectors are. Labels that fit one bucket are compared whole. All links of a
+    vector lie in its connected group, where they are counted exactly.
     """
     clean = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull())
     nodes = clean.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     nodes = materialize(nodes, "nodes")
-    truth = materialize(_audited_links(nodes, least), "audited")
-    graph, curves = None, 0
-    while True:
-        found = _along_curves(nodes, range(curves, curves + 6))
-        curves += 6
-        graph = _refined(nodes, found if graph is None else graph.unionByName(found), least)
-        groups = materialize(connected_components(graph.where(F.col("score") >= least).select("a", "b")), "groups")
-        ends = groups.withColumnRenamed("component", "of")
-        met = truth.join(ends.toDF("a", "of_a"), "a", "left").join(ends.toDF("b", "of_b"), "b", "left")
-        audit = met.agg(F.count("*"), F.count_if(F.col("of_a") == F.col("of_b"))).first()
-        if audit[1] >= recall * audit[0] or curves >= 60:
-            break
+    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    groups = connected_components(_joined_in_buckets(nodes, *hash_tables(largest, least, missed), least))
+    groups = materialize(groups.select("component", F.col("node").alias("id")), "groups")
     links = _links_in_groups(nodes, groups, least)
-    named = nodes.join(groups.withColumnRenamed("node", "id"), "id", "left").join(links, "id", "left")
+    named = nodes.join(groups, "id", "left").join(links, "id", "left")
     named = named.select(
         F.col("label").alias("of_label"),
         F.col("embedding").alias("of_embedding"),
@@ -72,82 +58,63 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, recall: floa
     )
 
 
-def _along_curves(nodes: DataFrame, curves: range, reach: int = 3) -> DataFrame:
-    """Pairs of vectors at most ``reach`` places apart on a curve."""
+def hash_tables(size: int, least: float, missed: float) -> tuple[int, int]:
+    """Hyperplanes of a table, and tables, for ``size`` vectors.
+
+    A hyperplane parts two vectors with a chance of their angle over pi.
+    """
+    planes = max(0, math.ceil(math.log2(max(size, 1) / BUCKET)))
+    together = min((1 - math.acos(least) / math.pi) ** planes, 1 - 1e-9)
+    return planes, math.ceil(math.log(missed) / math.log1p(-together)) if planes else 1
+
 
-    def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _joined_in_buckets(nodes: DataFrame, planes: int, tables: int, least: float) -> DataFrame:
+    """Pairs ``a, b`` that connect all vectors linked within a bucket."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                unit = matrix(rows["embedding"])
-                for curve in curves:
-                    yield rows.assign(curve=curve, position=curve_positions(unit, curve))
-
-    laid = nodes.select("label", "id", "embedding").mapInPandas(
-        lay_out, "label int, id long, embedding array<float>, curve int, position long"
-    )
-    order = ["curve", "label", "position", "id"]
-    laid = laid.repartitionByRange(*order).sortWithinPartitions(*order)
-    return laid.select(F.struct("curve", "label").alias("at"), "id", "embedding").select(
-        F.xxhash64("at").alias("at"), "id", "embedding", F.lit(-1.0).alias("worst")
-    ).mapInPandas(_compared(reach), _PAIRS)
+                unit = matrix(rows.pop("embedding"))
+                for table in range(tables):
+                    normals = np.random.default_rng(table).normal(size=(unit.shape[1], planes))
+                    yield rows.assign(table=table, bucket=(unit @ normals > 0) @ (1 << np.arange(planes)))
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        unit, ids = matrix(rows["embedding"]), rows["id"].to_numpy()
+        pairs = pd.DataFrame({"a": ids, "b": ids[first_linked(unit @ unit.T >= least)]})
+        return pairs[pairs["a"] != pairs["b"]]
+
+    at = ["label", "table", "bucket"]
+    dealt = nodes.select("label", "id", "embedding").mapInPandas(deal, "label int, id long, table int, bucket long")
+    members = _sliced(dealt, at).join(nodes.select("id", "embedding"), "id")
+    return members.groupBy(*at, "i", "j").applyInPandas(join, "a long, b long")
+
+
+def first_linked(near: np.ndarray) -> np.ndarray:
+    """The first row that each row reaches by links; ``near`` is symmetric."""
+    near = near | np.eye(len(near), dtype=bool)
+    first = np.arange(len(near))
+    while True:
+        lower = first[np.where(near, first, len(near)).min(axis=1)]
+        if (lower == first).all():
+            return first
+        first = lower
 
 
-def _compared(reach: int | None):
-    """Score rows with the rows after them that have the same ``at``.
+def _sliced(members: DataFrame, at: list[str]) -> DataFrame:
+    """Members of each ``at`` dealt to pairs of slices ``i <= j``, so that any two meet; lone ones are left out.
 
-    A pair is returned if it beats the worst neighbour of either side. ``reach``
-    limits how far apart the two may be; without it, every pair of an ``at`` meets.
+    ``own`` is the slice of the member itself.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for rows in batches:
-            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            if not len(rows):
-                continue
-            at, ids, worst = rows["at"].to_numpy(), rows["id"].to_numpy(), rows["worst"].to_numpy()
-            unit = matrix(rows["embedding"])
-            for step in range(1, min(len(rows), (reach or len(rows)) + 1)):
-                i = np.flatnonzero(at[:-step] == at[step:])
-                if not len(i):
-                    break
-                j = i + step
-                score = (unit[i] * unit[j]).sum(axis=1)
-                good = (score > np.minimum(worst[i], worst[j])) & (ids[i] != ids[j])
-                a, b = ids[i[good]], ids[j[good]]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "score": score[good]})
-            held = rows[-reach:] if reach else rows[at == at[-1]]
-
-    return run
-
-
-def _refined(nodes: DataFrame, graph: DataFrame, least: float) -> DataFrame:
-    """The graph after descent: each vector's best neighbours among its neighbours' neighbours."""
-    best = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    known = -1
-    while True:
-        both = graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"))
-        both = both.groupBy("a", "b").agg(F.max("score").alias("score"))
-        graph = materialize(both.withColumn("place", F.row_number().over(best)).where(F.col("place") <= LIST), "graph")
-        links = graph.where(F.col("score") >= least).count()
-        if links <= known:
-            return graph.select("a", "b", "score")
-        known = links
-        worst = graph.groupBy("a").agg(F.when(F.count("*") == LIST, F.min("score")).otherwise(-1.0).alias("worst"))
-        carried = nodes.select("id", "label", "embedding").join(worst.withColumnRenamed("a", "id"), "id")
-        around = graph.select("a", F.col("b").alias("id")).join(carried, "id")
-        around = around.select(F.xxhash64("a", "label").alias("at"), "id", "embedding", "worst")
-        joined = around.repartition("at").sortWithinPartitions("at").mapInPandas(_compared(None), _PAIRS)
-        graph = graph.select("a", "b", "score").unionByName(joined)
+    sizes = members.groupBy(*at).agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sizes.select(*at, F.ceil(F.col("n") / SLICE).alias("slices"))
+    dealt = members.join(sizes, at).withColumn("own", F.pmod(F.xxhash64("id"), F.col("slices")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    return dealt.select(*at, "id", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
 def _links_in_groups(nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     """``id, links``: how many vectors, copies counted, each member of a group links with."""
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
-    own = F.pmod(F.xxhash64("node"), F.col("slices"))
-    dealt = groups.join(sizes, "component").withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
-    dealt = dealt.select("component", F.col("node").alias("id"), "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         unit, copies = matrix(rows["embedding"]), rows["copies"].to_numpy()
@@ -156,26 +123,11 @@ def _links_in_groups(nodes: DataFrame, groups: DataFrame, least: float) -> DataF
         near &= own[:, None] != own if key[1] != key[2] else ~np.eye(len(rows), dtype=bool)
         return pd.DataFrame({"id": rows["id"], "links": near @ copies})
 
-    members = dealt.join(nodes.select("id", "embedding", "copies"), "id")
+    members = _sliced(groups, ["component"]).join(nodes.select("id", "embedding", "copies"), "id")
     counted = members.groupBy("component", "i", "j").applyInPandas(count, "id long, links long")
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def _audited_links(nodes: DataFrame, least: float) -> DataFrame:
-    """All links of a few vectors, searched exactly."""
-    some = nodes.orderBy(F.xxhash64("id")).limit(AUDITED).toPandas()
-    unit = matrix(some["embedding"]) if len(some) else None
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                near = (unit @ matrix(rows["embedding"]).T >= least) & (some["label"].to_numpy()[:, None] == rows["label"].to_numpy())
-                i, j = np.nonzero(near & (some["id"].to_numpy()[:, None] != rows["id"].to_numpy()))
-                yield pd.DataFrame({"a": some["id"].to_numpy()[i], "b": rows["id"].to_numpy()[j]})
-
-    return nodes.mapInPandas(search, "a long, b long")
-
-
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
     return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))

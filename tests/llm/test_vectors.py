@@ -49,6 +49,25 @@ def test_near_duplicate_vectors(vectors):
     assert (got.loc[1000:].n_links == 0).all() and got.loc[1000:].kept.all()
 
 
+def _near(row, cosine, rng):
+    """Unit vectors at the given cosines to the unit vector ``row``."""
+    side = rng.normal(size=(len(cosine), len(row)))
+    side -= (side @ row)[:, None] * row
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    return cosine[:, None] * row + np.sqrt(1 - cosine**2)[:, None] * side
+
+
+def test_tight_groups_that_link_to_each_other_are_one(spark):
+    rng = np.random.default_rng(1)
+    one = np.eye(64)[0]
+    other = _near(one, np.array([0.987]), rng)[0]
+    rows = np.concatenate([_near(c, np.full(20, 0.9998), rng) for c in (one, other)])
+    table = spark.createDataFrame([(i, r.tolist(), 0) for i, r in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    got = neighbour_graph.near_duplicate_vectors(table).toPandas()
+    assert (rows @ rows.T).min() > 0.981
+    assert (got.n_links == 39).all() and (got.component_id == 0).all()
+
+
 def test_no_vectors(vectors):
     table = vectors[0].limit(0)
     assert neighbours.nearest_neighbours(table).count() == neighbour_graph.near_duplicate_vectors(table).count() == 0
