@@ -68,6 +68,16 @@ def test_tight_groups_that_link_to_each_other_are_one(spark):
     assert (got.n_links == 39).all() and (got.component_id == 0).all()
 
 
+def test_rare_links_among_many_vectors_are_found(spark):
+    rng = np.random.default_rng(2)
+    rows = rng.normal(size=(6000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[5970:] = [_near(r, np.array([0.9805]), rng)[0] for r in rows[:30]]
+    table = spark.createDataFrame([(i, r.tolist(), 0) for i, r in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    got = neighbour_graph.near_duplicate_vectors(table).where("n_links > 0").toPandas()
+    assert sorted(zip(got.component_id, got.vec_id)) == sorted([(i, i) for i in range(30)] + [(i, 5970 + i) for i in range(30)])
+
+
 def test_no_vectors(vectors):
     table = vectors[0].limit(0)
     assert neighbours.nearest_neighbours(table).count() == neighbour_graph.near_duplicate_vectors(table).count() == 0
