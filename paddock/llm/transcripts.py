@@ -76,10 +76,15 @@ class Decoder:
         self.held: list[tuple] = []
         self.back: list[np.ndarray] = []
 
-    def add(self, marked: int, text: str, row: tuple) -> list[tuple]:
-        """Take one speaker; return those whose role is settled, as ``(role, row)``."""
+    def add(self, marked: int, text: str, row: tuple, known: bool = False) -> list[tuple]:
+        """Take one speaker; return those whose role is settled, as ``(role, row)``.
+
+        ``marked`` is evidence for a role, and the role itself if it is ``known``.
+        """
         seen = self.kinds[:, line_kind(text)].copy()
-        if marked >= 0:
+        if known:
+            seen[np.arange(len(ROLES)) != marked] = -np.inf
+        elif marked >= 0:
             seen += np.log(np.where(np.arange(len(ROLES)) == marked, TRUSTED, (1 - TRUSTED) / (len(ROLES) - 1)))
         if self.score is None:
             self.score, back = START + seen, np.zeros(len(ROLES), dtype=int)
@@ -112,8 +117,8 @@ _TURNS = "conv_id long, turn long, part int, role string, recovered boolean, ren
 def format_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id, turn, part, role, recovered, rendered``: every speaker's text in one form.
 
-    A role that is missing or unknown is recovered from speaker markers, the kind
-    of text and the order of roles. A turn with several marked speakers gives
+    A stored role of ``ROLES`` stays. One that is missing or unknown is recovered
+    from speaker markers, the kind of text and the order of roles. A turn with several marked speakers gives
     several parts. ``recovered`` says that the stored role wasn't one of ``ROLES``.
     Null texts count as empty; turns without a number come first, and rows that
     repeat stay.
@@ -130,7 +135,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                     decoder, current = Decoder(kinds), conv
                 known = (role or "").strip().lower() in ROLES
                 for part, (marked, said) in enumerate(split_speakers(role, text)):
-                    settled += decoder.add(marked, said, (conv, turn, part, not known, said))
+                    settled += decoder.add(marked, said, (conv, turn, part, not known, said), known)
             yield _rendered(settled)
         yield _rendered(decoder.finish())
 

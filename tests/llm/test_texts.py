@@ -148,6 +148,14 @@ def test_roles_are_recovered(spark):
     assert got[1, 1, 0][0] == got[2, 0, 1][0] == "assistant" and len(got) == 5
 
 
+def test_stored_roles_stay(spark):
+    # Invented turns of one speaker in a row, and a late system turn.
+    stored = ["user", "user", "user", "assistant", "system", " Assistant ", "assistant"]
+    turns = spark.createDataFrame([(1, i, r, "Yes.") for i, r in enumerate(stored)], "conv_id long, turn long, role string, text string")
+    got = transcripts.format_conversations(turns).orderBy("turn").collect()
+    assert [r.role for r in got] == [r.strip().lower() for r in stored] and not any(r.recovered for r in got)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert secrets.secret_spans(none).count() == simhash.near_duplicates(none).count() == 0
