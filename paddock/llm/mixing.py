@@ -14,7 +14,7 @@ from paddock.session import materialize
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Undecided documents balanced in one task.
 GROUP = 4096
-#: Documents of all lengths kept for the landing, where every choice is tried.
+#: Documents of all lengths that a group keeps for the landing, where every choice is tried.
 LANDING = 10
 
 
@@ -98,7 +98,8 @@ def mix_documents(docs: DataFrame, most: float = 3.0, weights: tuple[float, ...]
     Each document of a source is due ``target / source_size`` times. The whole
     part is given to all; the fraction is an inclusion probability, settled by
     the cube method in groups of bounded size, then among the groups' few
-    undecided documents until one group per source lands. Groups and draws depend
+    undecided documents until one group per source lands. Every group leaves some
+    documents of all lengths undecided, so each source has a choice when it lands. Groups and draws depend
     on the rows alone, so reruns agree. Null texts and texts without words have
     size 0 and are not taken; rows that repeat in every column are told apart by
     nothing and get the same number of copies.
@@ -120,16 +121,16 @@ def mix_documents(docs: DataFrame, most: float = 3.0, weights: tuple[float, ...]
     while not last:
         counts = open_.groupBy("source").agg(F.count("*").alias("n"))
         last = (counts.agg(F.max("n")).first()[0] or 0) <= GROUP
+        lands = F.col("n") <= GROUP
         part = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("n") / GROUP))
         dealt = open_.join(counts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         flown = materialize(
-            dealt.withColumn("part", part)
-            .select("doc_id", "source", "size", "share", "part")
-            .groupBy("source", "part")
-            .applyInPandas(_settle(last), open_.schema),
+            dealt.select("doc_id", "source", "size", "share", part.alias("part"), lands.alias("lands"))
+            .groupBy("source", "part", "lands")
+            .applyInPandas(_settle, open_.schema),
             "flown",
         )
-        done = flown if last else flown.where("share in (0, 1)")
+        done = flown.where("share in (0, 1)")
         settled = done if settled is None else settled.unionByName(done)
         open_ = flown.where("share > 0 and share < 1")
     taken = settled.where("share = 1").select(F.col("doc_id").alias("id"), F.col("source").alias("of"), F.col("size").alias("words"))
@@ -140,19 +141,16 @@ def mix_documents(docs: DataFrame, most: float = 3.0, weights: tuple[float, ...]
     )
 
 
-def _settle(last: bool):
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id"], ignore_index=True)
-        size = rows["size"].to_numpy(dtype=float)
-        share = rows["share"].to_numpy(copy=True)
-        rng = np.random.default_rng(xxhash.xxh64_intdigest(f"{key} {len(rows)}"))
-        flies = np.ones(len(rows), dtype=bool)
-        if last:
-            flies[np.linspace(0, len(rows) - 1, LANDING).astype(int)] = False
-        share[flies] = fly(share[flies], size[flies], rng)
-        return rows.assign(share=land(share, size) if last else share)[["doc_id", "source", "size", "share"]]
-
-    return run
+def _settle(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Decide the documents of a group, but for a few of all lengths unless its source lands."""
+    rows = rows.sort_values(["size", "doc_id"], ignore_index=True)
+    size = rows["size"].to_numpy(dtype=float)
+    share = rows["share"].to_numpy(copy=True)
+    rng = np.random.default_rng(xxhash.xxh64_intdigest(f"{key[:2]} {len(rows)}"))
+    flies = np.ones(len(rows), dtype=bool)
+    flies[np.linspace(0, len(rows) - 1, LANDING).astype(int)] = False
+    share[flies] = fly(share[flies], size[flies], rng)
+    return rows.assign(share=land(share, size) if key[2] else share)[["doc_id", "source", "size", "share"]]
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

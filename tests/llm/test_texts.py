@@ -99,6 +99,14 @@ def test_mix_meets_targets(spark):
     assert sums.target.sum() == pytest.approx(mixed["size"].sum())
 
 
+def test_small_sources_meet_targets_beside_a_large_one(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, "w " * int(n), "large" if i < 4500 else f"s{i % 8}") for i, n in enumerate(rng.lognormal(3.5, 1, 7700))]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    sums = mixed.assign(taken=mixed["size"] * mixed.copies).groupby("source").agg({"target": "max", "taken": "sum"})
+    assert abs(sums.taken / sums.target - 1).mean() < 0.0005
+
+
 def test_flight_keeps_totals():
     rng = np.random.default_rng(3)
     share, size = rng.random(500), rng.integers(1, 900, 500).astype(float)
