@@ -146,6 +146,20 @@ def test_repeated_passages(spark):
     assert found[0].first_word == 0 and 50 <= found[0].last_word + 1 <= 65
 
 
+def _words(seed, n):
+    return [f"w{random.Random(f'{seed}-{i}').randrange(10**6)}" for i in range(n)]
+
+
+def test_shorter_repeats_hide_no_passage(spark):
+    rows = []
+    for i in range(0, 90, 3):
+        shared = _words(f"shared {i}", 60)
+        texts = [_words(i, 80) + shared[9:51] + _words(-i, 80), shared + _words(i + 1, 90), _words(i + 2, 90) + shared]
+        rows += [(i + j, " ".join(t)) for j, t in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(i + 2, i + 1) for i in range(0, 90, 3)} <= {(r.doc_id, r.other_id) for r in found}
+
+
 def test_roles_are_recovered(spark):
     # Invented turns: one transcript in a single text, one without roles.
     rows = [(1, 0, None, "User: What is this?\nAssistant: A test.\nIt has lines."), (2, 0, "user", "Hi?"),
