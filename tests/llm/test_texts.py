@@ -160,6 +160,16 @@ def test_shorter_repeats_hide_no_passage(spark):
     assert {(i + 2, i + 1) for i in range(0, 90, 3)} <= {(r.doc_id, r.other_id) for r in found}
 
 
+def test_passages_with_an_inserted_word_are_found(spark):
+    rows = []
+    for i in range(0, 200, 2):
+        shared = _words(f"shared {i}", 51)
+        texts = [_words(i, 80) + shared + _words(-i, 80), _words(i + 1, 90) + shared[:25] + ["new"] + shared[25:]]
+        rows += [(i + j, " ".join(t)) for j, t in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found}) >= 90
+
+
 def test_roles_are_recovered(spark):
     # Invented turns: one transcript in a single text, one without roles.
     rows = [(1, 0, None, "User: What is this?\nAssistant: A test.\nIt has lines."), (2, 0, "user", "Hi?"),
