@@ -324,8 +324,12 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document; the model comes from ``TOKENIZER_DIR``."""
-    return encode_samples(spark.read.parquet(f"{folder}/documents.parquet"), default_model())
+    """Two sampled segmentations of every document and the text that each decodes to.
+
+    The model comes from ``TOKENIZER_DIR``.
+    """
+    model = default_model()
+    return decode_pieces(encode_samples(spark.read.parquet(f"{folder}/documents.parquet"), model), model)
 
 
 def default_model() -> str:

@@ -90,6 +90,13 @@ def test_encoding_comes_back(spark, docs):
         assert row.text == (TEXTS[row.doc_id % len(TEXTS)] or "")
 
 
+def test_stored_documents_are_encoded_and_decoded(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sentencepieces.document_pieces(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(TEXTS) * 2))
+    assert all(r.text == (TEXTS[r.doc_id % len(TEXTS)] or "") for r in rows)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i * 7919 % 300), "big" if i % 3 else f"s{i % 4}") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
