@@ -140,7 +140,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text.alias("text")).join(found.select(F.col("doc_id").alias("id")), same_id, "left_semi")
     equal = texts.groupBy("text").count().where("count > 1").select(F.unhex(F.sha2("text", 256)).alias("digest"))
     last = F.max(F.struct("doc_id", "row")).alias("last")
-    groups = found.join(equal, "digest", "left_semi").groupBy("digest").agg(last, F.count("*").alias("size"))
+    groups = found.groupBy("digest").agg(last, F.count("*").alias("size")).join(equal, "digest", "left_semi")
+    groups = materialize(groups, "copies")
     alone = F.col("size").isNull()
     return prints.join(groups, "digest", "left").select(
         "doc_id",
