@@ -28,7 +28,8 @@ def source_targets(sizes: DataFrame, most: float = 3.0, weights: tuple[float, ..
 
     What a capped source leaves over goes to the others by weight. Sources reach
     their caps in the order of size per weight, so running sums over one row per
-    source give the final shares at once.
+    source give the final shares at once: those of the first in that order that
+    stays below its cap.
     """
     by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -43,7 +44,8 @@ def source_targets(sizes: DataFrame, most: float = 3.0, weights: tuple[float, ..
     return (
         by_source.withColumn("weight", weight)
         .withColumn("level", level)
-        .withColumn("level", F.min(F.when(fits, F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everyone)["level"])
+        .withColumn("at", F.row_number().over(order))
+        .withColumn("level", F.min(F.when(fits, F.struct("at", "level"))).over(everyone)["level"])
         .select("source", "source_size", F.least(cap, F.coalesce(F.col("level") * F.col("weight"), cap)).alias("target"))
     )
 
