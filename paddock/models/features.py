@@ -149,6 +149,11 @@ def category_vocabulary(features: DataFrame, columns: list[str] = CATEGORIES) ->
 ODDS_MODES = ("drop", "keep", "zero")
 
 
+def odds_features(names: list[str]) -> list[str]:
+    """The features among ``names`` that carry market odds."""
+    return [n for n in names if any(w in n for w in ODDS_WORDS)]
+
+
 def model_features(odds_mode: str = "drop", declared_weight: bool = False) -> list[str]:
     """Numeric feature names for a model, and without the declared weight (cards
     lack it) unless asked for. ``odds_mode``: 'drop' trains without the odds
@@ -158,7 +163,7 @@ def model_features(odds_mode: str = "drop", declared_weight: bool = False) -> li
         raise ValueError(f"odds_mode must be one of {ODDS_MODES}")
     names = [f for f in FEATURES if declared_weight or f != "declared_wt"]
     if odds_mode == "drop":
-        names = [f for f in names if not any(w in f for w in ODDS_WORDS)]
+        names = [f for f in names if f not in odds_features(names)]
     return names
 
 
@@ -167,4 +172,4 @@ def mask_odds(rows: DataFrame, numeric: list[str], odds_mode: str) -> DataFrame:
     'zero'; unchanged otherwise."""
     if odds_mode != "zero":
         return rows
-    return rows.withColumns({c: F.lit(0.0) for c in numeric if any(w in c for w in ODDS_WORDS)})
+    return rows.withColumns({c: F.lit(0.0) for c in odds_features(numeric)})

@@ -4,8 +4,11 @@ The feature rows are made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -43,35 +46,136 @@ def _f1(scored):
     return 2 * m.tp / (2 * m.tp + m.fp + m.fn) if m.tp else 0.0
 
 
+def _score(rows, model, out="score"):
+    return B.score_with(rows, [model], F.lit(0), out)
+
+
 def test_classifier_learns_planted_ability_and_reloads(spark):
     data = _planted(spark).cache()
     train, held = data.where(F.col("race_no") < 240), data.where(F.col("race_no") >= 240)
-    model, manifest = models.fit_top3_classifier(train, SMALL)
-    x = B.fill_missing(held, manifest["numeric"])
-    scored = B.positive_probability(model.transform(x)).select("id", "top3", "p_top3")
+    model = models.fit_top3(train, SMALL)
+    scored = _score(held, model).withColumn("p_top3", B.probability("score")).cache()
     base = held.agg(F.avg("top3")).first()[0]
     assert _f1(scored) > 2 * base / (1 + base) + 0.2
     assert scored.where((F.col("p_top3") < 0) | (F.col("p_top3") > 1)).count() == 0
 
     path = tempfile.mkdtemp(prefix="bundle-") + "/top3"
-    B.save_bundle(spark, path, "classifier", manifest, pipeline=model)
-    loaded = B.load_bundle(spark, path)
-    assert loaded["kind"] == "classifier"
-    assert loaded["manifest"]["feature_names"] == manifest["feature_names"]
-    again = B.positive_probability(loaded["pipeline"].transform(x), "p2").select("id", "p2")
-    assert scored.join(again, "id").where(F.col("p_top3") != F.col("p2")).count() == 0
+    B.save_bundle(spark, path, model, models._manifest(SMALL, "drop"))
+    loaded, manifest = B.load_bundle(spark, path)
+    assert loaded.kind == manifest["kind"] == "classifier"
+    assert manifest["feature_names"] == feat.model_features("drop") + [f"{c}_raw_B" for c in feat.CATEGORIES]
+    assert _score(scored, loaded, "again").where("score != again").count() == 0
 
 
 def test_ranker_orders_planted_ability(spark):
     data = _planted(spark, n_races=80).cache()
-    path = tempfile.mkdtemp(prefix="ranker-") + "/ranker"
-    models.fit_ranker_bundle(spark, data, B.BoostParams(trees=4, depth=3, rate=0.5, subsample=1.0, colsample=1.0,
-                                                        seed=7), path)
-    bundle = B.load_bundle(spark, path)
-    assert bundle["kind"] == "ranker"
-    scored = B.score_bundle(bundle, B.fill_missing(data, bundle["manifest"]["numeric"]))
-    means = {r.top3: r.s for r in scored.groupBy("top3").agg(F.avg("score").alias("s")).collect()}
-    assert means[1] > means[0]
+    model = models.fit_top3(data, SMALL, ranks=True)
+    assert model.kind == "ranker"
+    means = {r.top3: r.s for r in _score(data, model).groupBy("top3").agg(F.avg("score").alias("s")).collect()}
+    assert means[1] > means[0] + 1
+
+
+def _plain_tree(x, slope, bend, depth):
+    """The best splits found by trying every threshold and level, as nested tuples."""
+    value = -slope.sum() / (bend.sum() + 1)
+    best = (slope.sum() ** 2 / (bend.sum() + 1) + 1e-9, None)
+    for f in range(x.shape[1] if depth else 0):
+        values = np.unique(x[:, f])
+        tries = [(c, np.inf) for c in (values[1:] + values[:-1]) / 2] if f < 2 else [(v - 0.5, v + 0.5) for v in values if v]
+        for low, high in tries:
+            right = (x[:, f] > low) & (x[:, f] <= high)
+            if min(bend[right].sum(), bend[~right].sum()) >= 1:
+                gain = sum(slope[s].sum() ** 2 / (bend[s].sum() + 1) for s in (right, ~right))
+                if gain > best[0] + 1e-9:
+                    best = (gain, right)
+    if best[1] is None:
+        return np.full(len(x), value)
+    out = np.empty(len(x))
+    for side in (best[1], ~best[1]):
+        out[side] = _plain_tree(x[side], slope[side], bend[side], depth - 1)
+    return out
+
+
+def test_trees_equal_an_exhaustive_search():
+    rng = np.random.default_rng(4)
+    frame = pd.DataFrame({"a": rng.integers(0, 30, 300) * 1.0, "b": rng.normal(size=300).round(1),
+                          "c": rng.choice(["x", "y", "z", None], 300)})
+    frame.loc[::17, "a"] = np.nan
+    label = ((frame["a"].fillna(-1) > 12) ^ (frame["c"] == "z") ^ (rng.random(300) < 0.1)).to_numpy(dtype=float)
+    encoding = B.Encoding(["a", "b"], {"c": ["x", "y", "z"]})
+    params = B.BoostParams(trees=5, depth=3, rate=0.3, subsample=1.0, colsample=1.1)
+    x = encoding.matrix(frame)
+    want = np.zeros(300)
+    for _ in range(params.trees):
+        p = 1 / (1 + np.exp(-want))
+        want += params.rate * _plain_tree(x, p - label, p * (1 - p), params.depth)
+    trees = list(B.grow_trees(x, label, encoding, params))
+    got = B.Model("binary:logistic", encoding, *map(np.stack, zip(*trees))).predict(frame)
+    assert np.abs(got - want).max() < 1e-9
+
+
+def test_models_of_one_job_equal_models_fitted_alone(spark):
+    data = _planted(spark, n_races=60).cache()
+    encoding = models.top3_encoding(data)
+    halves = [F.col("race_no") < 30, F.col("race_no") >= 30, F.lit(False)]
+    fits = [B.Fit(w, "top3", encoding, SMALL) for w in halves]
+    together = B.fit_models(data, fits, ["race_no"])
+    for fit, model in zip(fits[:2], together):
+        alone = B.fit_models(data, [fit], ["race_no"])[0]
+        assert (alone.value == model.value).all() and (alone.low == model.low).all()
+    assert _score(data, together[2]).where("score != 0").count() == 0
+
+
+def test_backtest_over_made_up_months(spark):
+    """44 race months give 5 folds; the figures are recounted from the stored rows."""
+    data = _planted(spark, n_races=132).withColumn("race_date", F.add_months(F.lit("2021-09-05").cast("date"),
+                                                                             (F.col("race_no") / 3).cast("int")))
+    data = data.withColumn("win_odds", F.rand(3)).withColumn("declared_wt", F.lit(0.0)).cache()
+    folds = models._folds(data)
+    assert [f["fold"] for f in folds] == [0, 1, 2, 3, 4]
+    assert [f["train_rows"] for f in folds] == [(36 + i) * 30 for i in range(5)] and {f["val_rows"] for f in folds} == {90}
+    assert str(folds[0]["train_end"]) == "2024-09-01" and str(folds[0]["val_end"]) == "2024-12-01"
+    got, _ = models.backtest(data, SMALL, folds, ("keep", "zero", "drop"))
+    got = got.toPandas()
+    assert sorted(zip(got["fold"], got["odds_mode"])) == sorted((i, m) for i in range(5) for m in ("keep", "zero", "drop"))
+    assert (got["tp"] + got["fn"] == 27).all()
+    assert got["f1"].mean() > 0.6
+    # Other odds on the validation side change no row of 'zero' and 'drop'.
+    late = data.withColumn("win_odds", F.when(F.col("race_date") < "2025-01-01", F.col("win_odds")).otherwise(50.0))
+    other = models.backtest(late, SMALL, folds[:1], ("zero", "drop"))[0].toPandas()
+    for row in other.itertuples():
+        same = got[(got["fold"] == 0) & (got["odds_mode"] == row.odds_mode)].iloc[0]
+        assert (same["tp"], same["fp"], same["fn"]) == (row.tp, row.fp, row.fn)
+    one = models.backtest(data, SMALL, folds[:1])[0].first()
+    train, val = data.where("race_date < '2024-09-01'"), data.where("race_date between '2024-09-01' and '2024-11-30'")
+    scored = _score(val, models.fit_top3(train, SMALL)).withColumn("p_top3", B.probability("score"))
+    assert abs(one.f1 - _f1(scored)) < 1e-12
+
+
+def test_holdout_losses_by_hand(spark):
+    train = spark.createDataFrame([(1, 1), (0, 1), (0, 0), (0, 0)], "won int, placed int")
+    scored = spark.createDataFrame([(5, 1, 1, 0.5, 0.9), (20, 0, 0, 0.0, 0.4)],
+                                   "runs int, won int, placed int, p_win double, p_place double")
+    got = {r.label: r for r in models.holdout_losses(train, scored).collect()}
+    won = got["won"]
+    assert (won.fit_rows, won.held_rows, won.positives, won.base_rate) == (4, 2, 1, 0.25)
+    assert abs(won.base_log_loss + (math.log(0.25) + math.log(0.75)) / 2) < 1e-12
+    assert abs(won.model_log_loss + math.log(0.5) / 2) < 1e-8
+    assert abs(got["placed"].shrunk_log_loss + (math.log(0.7) + math.log(0.6)) / 2) < 1e-12
+    assert models.holdout_losses(train.limit(0), scored).count() == 0
+
+
+def test_orders_are_compared_on_whole_races(spark):
+    """Made-up runners: number 2 is stored twice and counts by its first row; one has no number."""
+    rows = [(1, "1", 0.9, 5.0, 0), (2, "2", 0.8, 1.0, 1), (9, "2", 0.0, 9.0, 0), (3, "3", 0.1, None, 1),
+            (4, None, 2.0, 0.5, 1)]
+    scored = spark.createDataFrame(rows, "id long, horse_no string, score double, win_odds double, top3 int") \
+        .select("*", F.lit("2024-01-01").cast("date").alias("race_date"), F.lit("ST").alias("course"), F.lit(1).alias("race_no"))
+    got = models.compare_orders(scored).first()
+    best = 1 + 1 / math.log2(3)
+    assert got.held_races == 1
+    assert abs(got.ranker_ndcg3 - (1 / math.log2(3) + 0.5) / best) < 1e-12
+    assert abs(got.market_ndcg3 - 1.5 / best) < 1e-12
 
 
 def test_odds_modes(spark):
@@ -93,8 +197,6 @@ def test_race_ndcg_by_hand(spark):
             (3, 8, 0.3, 0)]
     df = spark.createDataFrame(rows, "race int, id int, score double, top3 int")
     got = {r.race: r.ndcg for r in race_ndcg(df, ["race"], "score", "top3").collect()}
-    import math
-
     dcg = 1 + 1 / math.log2(4)
     ideal = 1 + 1 / math.log2(3) + 1 / math.log2(4)
     assert set(got) == {1, 2}
