@@ -15,7 +15,7 @@ from paddock.operators import cards as cards_op
 from paddock.operators import extract, history, probabilities, validate
 from paddock.operators.cards import LATEST_CARDS_CTE
 from paddock.plans.features import WIN_PLACE_ROWS_SQL, latest_cards, win_place_training_rows
-from paddock.session import work_path
+from paddock.session import materialize, work_path
 from paddock.sources import store
 from paddock.sources.pages import parse_pages
 from paddock.sources.schemas import RESULT_TEXT_LIMITS
@@ -59,28 +59,33 @@ def apply_weight_claims(spark: SparkSession, root: str) -> DataFrame:
     return extract.apply_weight_claims(rows).select(*RACE, "horse_no", "jockey", "act_wt")
 
 
-def one_page_per_race(pages: DataFrame) -> DataFrame:
-    """Keep one stored page per race (the same one on every run): a partial
-    aggregation, so a race stored many times costs no hot task."""
-    pick = F.xxhash64("url", "html")
-    return pages.groupBy(*RACE).agg(F.min_by(F.struct("url", "html"), pick).alias("_p")) \
-        .select(*RACE, F.col("_p.url").alias("url"), F.col("_p.html").alias("html"))
-
-
 def parsed_result_pages(pages: DataFrame) -> DataFrame:
     """Parsed pages that have a result table, so an empty page never stands for its race."""
     parsed = parse_pages(pages)
     return parsed.where(extract.result_table(F.col("tables")).isNotNull())
 
 
+#: Where a page came in among those of its table: the file's time and name, then its row.
+ARRIVAL = "format_string('%020d %s %020d', unix_micros(_metadata.file_modification_time), _metadata.file_path, " \
+          "_metadata.row_index) AS _arrived"
+
+
 def card_updates(card_pages: DataFrame) -> DataFrame:
-    """Card rows from pages, one per card key, with headers and claims applied."""
-    parsed = parse_pages(one_page_per_race(card_pages))
-    rows = extract.apply_weight_claims(extract.extract_card_rows(parsed))
-    rows = rows.groupBy(*RACE, "horse_no").agg(F.max_by(F.struct(*[c for c in rows.columns if c not in (
-        *RACE, "horse_no")]), "_row_pos").alias("_r")).select(*RACE, "horse_no", "_r.*").drop("_row_pos")
-    heads = extract.extract_card_headers(parsed)
-    return rows.join(heads, RACE, "left")
+    """Card rows from pages, one per card key, with headers and claims applied.
+
+    Of several pages of a race, the last one in order of ``_arrived`` counts (see
+    ``ARRIVAL``), or any one where the pages lack that column. Pages without
+    entrants never stand for their race."""
+    if "_arrived" not in card_pages.columns:
+        card_pages = card_pages.withColumn("_arrived", F.xxhash64("url", "html"))
+    parsed = parse_pages(card_pages).where(extract.lists_entrants())
+    latest = parsed.groupBy(*RACE).agg(F.max_by(F.struct("texts", "tables"), "_arrived").alias("_p"))
+    latest = latest.select(*RACE, "_p.*")
+    headed = extract.extract_card_headers(latest, carry=("tables",))
+    rows = extract.apply_weight_claims(extract.extract_card_rows(headed, carry=tuple(extract.CARD_HEADERS)))
+    values = [c for c in rows.columns if c not in (*RACE, "horse_no")]
+    return rows.groupBy(*RACE, "horse_no").agg(F.max_by(F.struct(*values), "_row_pos").alias("_r")) \
+        .select(*RACE, "horse_no", "_r.*").drop("_row_pos")
 
 
 def ingest_card_pages(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
@@ -89,9 +94,9 @@ def ingest_card_pages(spark: SparkSession, root: str, store_dir: str | None = No
     Current cards are ``future_races``; the snapshot goes to a new version under
     ``store_dir`` (a new work folder by default), never over what was read."""
     current = read_table(spark, root, "future_races")
-    merged = cards_op.upsert_cards(current, card_updates(read_table(spark, root, "card_pages")))
+    updates = materialize(card_updates(read_table(spark, root, "card_pages").selectExpr("*", ARRIVAL)), "card-updates")
     target = store_dir or work_path(spark, "cards")
-    return store.write_snapshot(spark, merged, target)
+    return store.write_snapshot(spark, cards_op.upsert_cards(current, updates), target)
 
 
 def ingest_rows(pages: DataFrame, results: DataFrame, calendar: DataFrame, meetings: DataFrame | None) -> DataFrame:

@@ -4,10 +4,8 @@ from paddock.streaming.pages import (
     page_stream,
     read_card_snapshot,
     read_result_store,
-    result_rows_stream,
     stream_card_refresh,
     stream_result_pages,
 )
 
-__all__ = ["page_stream", "read_card_snapshot", "read_result_store", "result_rows_stream", "stream_card_refresh",
-           "stream_result_pages"]
+__all__ = ["page_stream", "read_card_snapshot", "read_result_store", "stream_card_refresh", "stream_result_pages"]
