@@ -1,13 +1,16 @@
-"""Incremental form features: compute features only for newly loaded meetings
-and append them to a stored feature table.
+"""Incremental form features: features of newly loaded races only, appended to a
+stored feature table.
 
-The store holds one row per stored result row: recent form, pace, horse,
-jockey and trainer form, and draw bias, each as the runner stood before its race
-(only history with an earlier event time counts). A run finds the store's
-high-water mark (the largest meeting id it holds), computes features for result
-rows of later meetings from all history up to the run's last meeting, and
-writes them as a new run folder. Features of a stored row never change when
-later meetings arrive, so appending gives the same table as a full recompute.
+The store holds one row per stored result row: recent form, pace, horse, jockey
+and trainer form, and draw bias, each as the runner stood before its race (only
+history with an earlier event time counts). Beside them it keeps the state that
+the next rows start from: per horse, jockey, trainer and draw group the latest
+runs that a feature can look back on, and how many there were before. An update
+reads the new rows and this state, so its cost doesn't grow with the history.
+
+Rows of races that come in late, before ones already stored, are worked out from
+the whole history. Features that were stored before stay as they were: they say
+what was known when the row was loaded.
 
 Each run writes its own folder and is visible once its write committed, so a run
 that fails part way leaves nothing behind that readers would pick up; rerunning
@@ -18,23 +21,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.models import features as feat
 from paddock.operators import form
-from paddock.session import work_path
+from paddock.session import materialize, work_path
 from paddock.sources import store
 from paddock.sources.tables import read_table
 
-RUN = "run=m"
+RUN = "run=n"
 STORE_COLUMNS = ["id", "raceDateId", "race_date", "course", "race_no", "horse_key",
                  "avg_finish_pos_last3", "best_finish_pos_last3", "avg_lbw_last3", "trend_finish_pos_last3",
                  *feat.PACE, *feat.ENTITY, "draw_bias_rate"]
+#: Latest runs kept per key: as many as any feature of the role looks back on.
+KEPT = {**{role: n for role, _, n in form.ENTITY_WINDOWS}, "draw": 200}
 
 
 def committed_runs(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]:
-    """(last meeting id, path) of every committed run folder, oldest first."""
+    """(number, path) of every committed run folder, oldest first."""
     fs, p = store._fs(spark, store_dir)
     if not fs.exists(p):
         return []
@@ -42,25 +47,38 @@ def committed_runs(spark: SparkSession, store_dir: str) -> list[tuple[int, str]]
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         path = f"{store_dir.rstrip('/')}/{name}"
-        if st.isDirectory() and name.startswith(RUN) and fs.exists(store._fs(spark, f"{path}/_SUCCESS")[1]):
+        if st.isDirectory() and name.startswith(RUN) and fs.exists(store._fs(spark, f"{path}/features/_SUCCESS")[1]):
             runs.append((int(name[len(RUN):].split("-")[0]), path))
-    # One run for each mark: a repeated run wrote the same rows.
-    return sorted({mark: path for mark, path in sorted(runs, reverse=True)}.items())
+    # One run for each number: two that ran at once started from the same store.
+    return sorted({number: path for number, path in sorted(runs, reverse=True)}.items())
 
 
 def read_form_store(spark: SparkSession, store_dir: str) -> DataFrame | None:
     """The stored feature table (committed runs only), or None when empty."""
-    paths = [p for _, p in committed_runs(spark, store_dir)]
+    paths = [f"{p}/features" for _, p in committed_runs(spark, store_dir)]
     return spark.read.parquet(*paths).select(*STORE_COLUMNS) if paths else None
 
 
 def with_meeting(results: DataFrame) -> DataFrame:
-    """``id`` and ``raceDateId`` of every result row. A row without a meeting takes
-    that of its date, or 0, so that the first update has it."""
+    """``results`` with the meeting of every row. A row without one takes that of
+    its date, or 0, so that the first update has it."""
     days = results.where(F.col("race_date").isNotNull()).groupBy(F.col("race_date").alias("_day"))
     days = days.agg(F.max("raceDateId").alias("_id"))
-    return results.join(days, F.col("race_date") == F.col("_day"), "left").select(
-        "id", F.coalesce("raceDateId", "_id", F.lit(0)).alias("raceDateId"))
+    return results.join(days, F.col("race_date") == F.col("_day"), "left").withColumn(
+        "raceDateId", F.coalesce("raceDateId", "_id", F.lit(0))).drop("_day", "_id")
+
+
+def _missing(results: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Result rows without stored features. Days with as many stored rows as result
+    rows are complete, so only the ids of the others are compared."""
+    results = results.where(F.col("race_date").isNotNull())
+    if stored is None:
+        return results
+    have = stored.groupBy("race_date").agg(F.count(F.lit(1)).alias("_have"))
+    open_ = results.groupBy("race_date").agg(F.count(F.lit(1)).alias("_n")).join(have, "race_date", "left") \
+        .where(F.coalesce("_have", F.lit(0)) < F.col("_n")).select("race_date")
+    return results.join(open_, "race_date", "left_semi") \
+        .join(stored.join(open_, "race_date", "left_semi").select("id"), "id", "left_anti")
 
 
 def _draw_period(rows: DataFrame) -> DataFrame:
@@ -69,36 +87,84 @@ def _draw_period(rows: DataFrame) -> DataFrame:
                                                  F.lit(feat.END).cast("date")))
 
 
-def new_meeting_features(results: DataFrame, since: int, up_to: int) -> DataFrame:
-    """Features of result rows of meetings in ``(since, up_to]``, from history of
-    meetings up to ``up_to``. Horse-keyed history is cut to the horses that ran
-    in those meetings before it is positioned."""
-    meetings = with_meeting(results)
-    history = feat.typed_history(results).drop("raceDateId").join(meetings, "id").where(F.col("raceDateId") <= up_to)
-    targets = history.where(F.col("raceDateId") > since).where(F.col("event_time").isNotNull())
-    horses = targets.select("horse_key").where(F.col("horse_key").isNotNull()).distinct()
-    horse_history = history.join(horses, "horse_key", "left_semi")
-    rf = form.recent_form(horse_history, targets).drop("horse_key", "event_time")
-    pace = form.pace_profile(horse_history, targets)
-    ent = form.entity_form(history, targets)
-    draw = form.draw_bias(_draw_period(history), _draw_period(targets))
-    out = targets.select("id", "raceDateId", "race_date", "course", "race_no", "horse_key")
-    for part in (rf, pace, ent, draw):
+def _key(runs: DataFrame, role: str) -> F.Column:
+    """What the role's runs are grouped by, as text."""
+    columns = {name: column for name, column, _ in form.ENTITY_WINDOWS}
+    return F.to_json(form.draw_group(runs)) if role == "draw" else F.col(columns[role])
+
+
+def _features(histories: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
+    """Form features of ``targets`` from the runs that each role's history holds."""
+    parts = [form.recent_form(histories["horse"], targets).drop("horse_key", "event_time"),
+             form.pace_profile(histories["horse"], targets),
+             *[form.entity_form(histories[e[0]], targets, (e,)) for e in form.ENTITY_WINDOWS],
+             form.draw_bias(_draw_period(histories["draw"]), _draw_period(targets))]
+    out = targets.select("id", "raceDateId", "race_date", "course", "race_no", "horse_key",
+                         *[_key(targets, role).alias(f"_{role}") for role in KEPT if role != "draw"])
+    for part in parts:
         out = out.join(part, "id", "left")
-    return out.fillna({c: v for c, v in feat.DEFAULTS.items() if c in STORE_COLUMNS}).select(*STORE_COLUMNS)
+    return out.fillna({c: v for c, v in feat.DEFAULTS.items() if c in STORE_COLUMNS})
+
+
+def _next_state(runs: DataFrame, state: DataFrame | None) -> DataFrame:
+    """The latest runs per role and key among the state's and the new ``runs``, with
+    ``_cut``, the number of the key's runs that are not kept."""
+    parts = []
+    for role, n in KEPT.items():
+        new = (_draw_period(runs) if role == "draw" else runs).withColumn("_key", _key(runs, role)).where("_key is not null")
+        pool = new.withColumn("_cut", F.lit(0).cast("long"))
+        if state is not None:
+            # Only keys with new runs change.
+            old = state.where(F.col("_role") == role).drop("_role")
+            parts.append(old.join(new.select("_key").distinct(), "_key", "left_anti").withColumn("_role", F.lit(role)))
+            pool = pool.unionByName(old.join(new.select("_key").distinct(), "_key", "left_semi"))
+        totals = pool.groupBy("_key").agg((F.count(F.lit(1)) + F.max("_cut")).alias("_all"))
+        latest = Window.partitionBy("_key").orderBy(F.col("event_time").desc(), F.col("id").desc())
+        kept = pool.drop("_cut").withColumn("_k", F.row_number().over(latest)).where(F.col("_k") <= n).drop("_k")
+        parts.append(kept.join(totals, "_key").withColumn("_cut", F.greatest(F.col("_all") - n, F.lit(0)))
+                     .drop("_all").withColumn("_role", F.lit(role)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _from_state(targets: DataFrame, new: DataFrame, state: DataFrame) -> DataFrame:
+    """Features of ``targets``, which run after everything in ``state``."""
+    histories = {role: state.where(F.col("_role") == role).drop("_role", "_key", "_cut").unionByName(new) for role in KEPT}
+    out = _features(histories, targets)
+    for role, _, _ in form.ENTITY_WINDOWS:
+        cut = state.where(F.col("_role") == role).groupBy(F.col("_key").alias(f"_{role}")).agg(F.max("_cut").alias("_more"))
+        runs = f"{role}_prev_runs"
+        out = out.join(cut, f"_{role}", "left") \
+            .withColumn(runs, (F.col(runs) + F.coalesce("_more", F.lit(0))).cast("int")).drop("_more")
+    return out
 
 
 def update_form_store(spark: SparkSession, results: DataFrame, store_dir: str, up_to: int | None = None) -> int:
-    """Append features of meetings after the store's high-water mark up to
-    ``up_to`` (the last loaded meeting by default). Returns the new mark."""
-    runs = committed_runs(spark, store_dir)
-    since = runs[-1][0] if runs else -1
+    """Append the features of every result row that the store lacks, of meetings up
+    to ``up_to`` (the last loaded one by default). Returns that meeting."""
     last = results.agg(F.max("raceDateId")).first()[0] or 0
     up_to = last if up_to is None else min(up_to, last)
-    if up_to <= since:
-        return since
-    target = f"{store_dir.rstrip('/')}/{RUN}{up_to:09d}-{uuid.uuid4().hex[:8]}"
-    new_meeting_features(results, since, up_to).write.mode("errorifexists").parquet(target)
+    runs = committed_runs(spark, store_dir)
+    state = spark.read.parquet(f"{runs[-1][1]}/state") if runs else None
+    known = with_meeting(results).where(F.col("raceDateId") <= up_to)
+    meetings = _missing(known, read_form_store(spark, store_dir))
+    new = materialize(feat.typed_history(meetings).drop("raceDateId").join(meetings.select("id", "raceDateId"), "id"), "new-runs")
+    if new.isEmpty():
+        return up_to
+    mark = None if state is None else state.agg(F.max("event_time")).first()[0]
+    late = new if mark is None else new.where(F.col("event_time") <= F.lit(mark))
+    out = None
+    if not late.isEmpty():
+        history = feat.typed_history(known).drop("raceDateId").join(known.select("id", "raceDateId"), "id")
+        out = _features(dict.fromkeys(KEPT, history), late).select(*STORE_COLUMNS)
+    if mark is not None:
+        on_time = _from_state(new.where(F.col("event_time") > F.lit(mark)), new, state).select(*STORE_COLUMNS)
+        out = on_time if out is None else out.unionByName(on_time)
+    target = f"{store_dir.rstrip('/')}/{RUN}{runs[-1][0] + 1 if runs else 0:09d}-{uuid.uuid4().hex[:8]}"
+    _next_state(new, state).write.mode("errorifexists").parquet(f"{target}/state")
+    out.write.mode("errorifexists").parquet(f"{target}/features")
     return up_to
 
 

@@ -27,3 +27,27 @@ def test_incremental_equals_full_recompute(spark, odd):
     assert a.count() == b.count() == results.where(F.col("race_date").isNotNull()).count()
     rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in a.dtypes]
     assert a.select(*rounded).exceptAll(b.select(*rounded)).count() == 0
+
+
+def test_late_race_is_loaded_and_counts_from_then_on(spark, odd):
+    """A race that arrives after later ones gets the features it would have had in
+    time, and so does every race stored after it."""
+    results = read_table(spark, odd, "race_results").where(F.col("race_date").isNotNull())
+    days = [r.race_date for r in results.select("race_date").distinct().orderBy("race_date").collect()]
+    late = F.col("race_date") == days[-30]
+    folder = tempfile.mkdtemp(prefix="form-late-")
+    incremental.update_form_store(spark, results.where((F.col("race_date") < days[-10]) & ~late), folder)
+    before = incremental.read_form_store(spark, folder).cache()
+    before.count()
+    incremental.update_form_store(spark, results.where(F.col("race_date") < days[-5]), folder)
+    incremental.update_form_store(spark, results, folder)
+    got = incremental.read_form_store(spark, folder)
+    whole = tempfile.mkdtemp(prefix="form-in-time-")
+    incremental.update_form_store(spark, results, whole)
+    want = incremental.read_form_store(spark, whole)
+    assert got.count() == results.count() == got.select("id").distinct().count()
+    rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in got.dtypes]
+    new = got.join(before.select("id"), "id", "left_anti")
+    assert new.where(late).count() > 0
+    assert new.select(*rounded).exceptAll(want.select(*rounded)).count() == 0
+    assert before.select(*rounded).exceptAll(got.select(*rounded)).count() == 0

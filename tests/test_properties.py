@@ -80,25 +80,40 @@ def test_features_do_not_depend_on_partitioning(spark, odd):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_pair_history_cache_is_reused_and_rebuilt_on_change(spark, odd):
-    import os
+def test_pair_history_cache_is_reused_and_extended(spark, odd):
     import tempfile
 
     from paddock.operators import h2h
+    from paddock.sources.cache import cache_root
 
     folder = tempfile.mkdtemp(prefix="pair-cache-")
     typed = feat.typed_history(read_table(spark, odd, "race_results"))
-    first = h2h.cached_pair_history(typed, folder)
-    again = h2h.cached_pair_history(typed, folder)
-    assert first.inputFiles() == again.inputFiles()
-    assert len(os.listdir(folder)) == 1
-    changed = typed.withColumn("pla_num", F.when(F.col("id") == typed.agg(F.max("id")).first()[0], F.lit(1.0))
-                               .otherwise(F.col("pla_num")))
-    h2h.cached_pair_history(changed, folder)
-    h2h.cached_pair_history(typed, folder, years=3)
-    assert len(os.listdir(folder)) == 3
-    want = h2h.pair_history(h2h.race_pairs(typed))
-    assert _rounded(first).exceptAll(_rounded(want)).count() == 0 and first.count() == want.count()
+    last = typed.agg(F.max("race_date")).first()[0]
+
+    def check(rows, known: set[str], years=None) -> set[str]:
+        """The cached table is right; returns the files that the earlier ones don't include."""
+        got = h2h.cached_pair_history(rows, folder, years=years)
+        want = h2h.pair_history(h2h.race_pairs(rows), years=years)
+        assert got.count() == want.count()
+        assert _rounded(got).exceptAll(_rounded(want)).count() == 0
+        return set(got.inputFiles()) - known
+
+    start = check(typed.where(F.col("race_date") < F.date_sub(F.lit(last), 200)), set())
+    assert start
+    more = check(typed.where(F.col("race_date") < last), start)
+    assert more and start < set(h2h.cached_pair_history(typed.where(F.col("race_date") < last), folder, years=None).inputFiles())
+    known = start | more
+    assert check(typed.where(F.col("race_date") < last), known) == set()
+    rest = check(typed, known)
+    assert rest and check(typed, known | rest) == set()
+    # A corrected placing in an old race leaves no stored part of use.
+    first = typed.where("pla_num is not null").agg(F.min("id")).first()[0]
+    changed = typed.withColumn("pla_num", F.when(F.col("id") == first, F.lit(99.0)).otherwise(F.col("pla_num")))
+    assert set(h2h.cached_pair_history(changed, folder, years=None).inputFiles()).isdisjoint(known | rest)
+    assert check(typed, known | rest, years=9)
+    spark.conf.set("spark.paddock.cache.dir", folder)
+    assert cache_root(spark) == folder
+    spark.conf.unset("spark.paddock.cache.dir")
 
 
 def test_upserts_are_idempotent(spark, odd):
