@@ -44,11 +44,14 @@ BASE = (
     Rule("access", "AKIA", "[A-Z0-9]+", 16),
     Rule("hex", "", "[0-9a-f]{24,}"),
 )
+KEY_NAME = "((RSA|DSA|EC|OPENSSH|ENCRYPTED) )?PRIVATE KEY"
+#: What lies between the first and the last line of a key file: header fields and base64, without two dashes in a row.
+KEY_BODY = "(-?[A-Za-z0-9+/=:,.\\x20\\x0A\\x0D])*"
 #: Published token formats of code hosts and chat services, and key files.
 FORMATS = (
     Rule("forge", "gh[pousr]_", "[A-Za-z0-9]+", 36),
     Rule("chat", "xox[abprs]-", "[A-Za-z0-9-]+", 10),
-    Rule("keyfile", "", "-----BEGIN ((RSA|DSA|EC|OPENSSH|ENCRYPTED) )?PRIVATE KEY-----"),
+    Rule("keyfile", "", f"-----BEGIN {KEY_NAME}-----({KEY_BODY}-----END {KEY_NAME}-----)?"),
 )
 RULES = BASE + FORMATS
 

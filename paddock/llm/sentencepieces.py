@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Characters segmented together in memory.
-TOGETHER = 2_000_000
+TOGETHER = 1_000_000
 SAMPLES = "rank int, ids array<int>, log_probability double, log_inclusion double"
 
 
@@ -273,36 +273,66 @@ def _log_inclusion(x: float) -> float:
     return x if x < -30 else 0.0 if x > 5 else log(-expm1(-exp(x)))
 
 
-def encode_samples(docs: DataFrame, model: str, k: int = 2) -> DataFrame:
+class Decoder:
+    """Texts of id lists, equal to the library's, but joined from a table of the pieces' texts.
+
+    Lists with bytes, control or unknown pieces go through the library itself.
+    """
+
+    def __init__(self, processor: SentencePieceProcessor):
+        self.processor = processor
+        special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
+        self.texts = [None if any(f(i) for f in special) else processor.id_to_piece(i).replace(SPACE, " ")
+                      for i in range(len(processor))]
+
+    def __call__(self, ids: list[int]) -> str:
+        try:
+            return "".join(map(self.texts.__getitem__, ids)).removeprefix(" ")
+        except TypeError:
+            return self.processor.decode(ids)
+
+
+def encode_samples(docs: DataFrame, model: str, k: int = 2, decode: bool = False) -> DataFrame:
     """``doc_id, rank, ids, log_probability, log_inclusion``: up to ``k`` distinct segmentations of every row.
 
-    Draws are seeded by ``doc_id``, so reruns agree whatever the partitioning. A
-    null or empty text has one segmentation without pieces. Texts with fewer than
-    ``k`` segmentations return all they have. ``model`` is the path of a
-    SentencePiece model, handed to the tasks by Spark.
+    Draws are seeded by ``doc_id``, so reruns agree whatever the partitioning. Rows
+    that follow each other with the same id, such as a document taken twice, are
+    numbered and get draws of their own. A null or empty text has one segmentation
+    without pieces. Texts with fewer than ``k`` segmentations return all they have.
+    ``model`` is the path of a SentencePiece model, handed to the tasks by Spark.
+    With ``decode``, a column ``text`` holds what each segmentation decodes to.
     """
     docs.sparkSession.sparkContext.addFile(model)
     name = os.path.basename(model)
     schema = StructType().add("doc_id", docs.schema["doc_id"].dataType)
-    for field in _parse_datatype_string(SAMPLES):
+    for field in _parse_datatype_string(SAMPLES + ", text string" * decode):
         schema.add(field)
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(SparkFiles.get(name))
+        to_text = Decoder(lattice.processor) if decode else None
+        last, copy = None, 0
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             block = np.cumsum([len(t) for t in texts]) // TOGETHER
             for b in np.unique(block):
                 low, high = np.searchsorted(block, [b, b + 1])
-                seeds = [xxhash.xxh64_intdigest(str(key)) for key in keys[low:high]]
+                seeds = []
+                for key in keys[low:high]:
+                    copy = copy + 1 if key is not None and key == last else 0
+                    last = key
+                    seeds.append(xxhash.xxh64_intdigest(f"{key} {copy}" if copy else str(key)))
                 found = sample_segmentations(lattice, texts[low:high], seeds, k)
                 rows = [(key, i + 1, *s) for key, f in zip(keys[low:high], found) for i, s in enumerate(f)]
                 key, rank, ids, p, inclusion = zip(*rows)
                 flat = pa.array(np.concatenate(ids).astype(np.int32))
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), flat)
                 columns = [pa.array(key, arrow.field(0).type), pa.array(rank, pa.int32()), lists.cast(arrow.field(2).type)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(p), pa.array(inclusion)], schema=arrow)
+                columns += [pa.array(p), pa.array(inclusion)]
+                if decode:
+                    columns.append(pa.array([to_text(i.tolist()) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
@@ -315,9 +345,9 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_file=SparkFiles.get(name))
+        to_text = Decoder(SentencePieceProcessor(model_file=SparkFiles.get(name)))
         for batch in batches:
-            texts = [None if ids is None else processor.decode(ids) for ids in batch.column("ids").to_pylist()]
+            texts = [None if ids is None else to_text(ids) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema=arrow)
 
     return encoded.mapInArrow(run, schema)
@@ -328,8 +358,7 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
     The model comes from ``TOKENIZER_DIR``.
     """
-    model = default_model()
-    return decode_pieces(encode_samples(spark.read.parquet(f"{folder}/documents.parquet"), model), model)
+    return encode_samples(spark.read.parquet(f"{folder}/documents.parquet"), default_model(), decode=True)
 
 
 def default_model() -> str:
