@@ -39,6 +39,7 @@ TABLES = {
     "card_pages": PAGES,
     "future_races": FUTURE_RACES,
     "prior_predictions": PRIOR_PREDICTIONS,
+    "past_predictions": PRIOR_PREDICTIONS,
 }
 
 # Longest text each results-store column accepts, in table order.

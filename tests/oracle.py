@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-RACING_TABLES = ["racedates", "race_results", "result_pages", "card_pages", "future_races", "prior_predictions"]
+RACING_TABLES = ["racedates", "race_results", "result_pages", "card_pages", "future_races", "prior_predictions", "past_predictions"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
