@@ -136,11 +136,8 @@ def category_vocabulary(features: DataFrame, columns: list[str] = CATEGORIES) ->
     """Levels of each category column among training rows, in binary string order:
     ``rows``, 1-based ``position``, and ``dropped`` = 1 for the first level (the
     one left out of the one-hot encoding). Small: one row per level."""
-    stacked = None
-    for c in columns:
-        part = features.select(F.lit(c).alias("column_name"), F.col(f"{c}_raw").alias("level"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    counts = stacked.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
+    levels = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_raw").alias("level")) for c in columns]
+    counts = features.select(F.explode(F.array(*levels)).alias("l")).select("l.*").groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("column_name").orderBy(F.col("level").cast("binary"))
     counts = counts.withColumn("position", F.row_number().over(w).cast("int"))
     return counts.withColumn("dropped", F.when(F.col("position") == 1, 1).otherwise(0).cast("int"))

@@ -12,7 +12,7 @@ from paddock.functions import duck as D
 from paddock.functions import text
 from paddock.operators import calendar as cal
 from paddock.operators import cards as cards_op
-from paddock.operators import extract, history, probabilities, validate
+from paddock.operators import extract, probabilities, validate
 from paddock.operators.cards import LATEST_CARDS_CTE
 from paddock.plans.features import WIN_PLACE_ROWS_SQL, latest_cards, win_place_training_rows
 from paddock.session import materialize, work_path
@@ -195,10 +195,14 @@ def podium_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _card_runs(cards: DataFrame, results: DataFrame) -> DataFrame:
-    """Earlier-date runs of each card horse under its win/place name."""
-    targets = cards.select("id", text.winplace_name("horse").alias("name_wp"), "race_date", "race_no")
-    summary = history.prior_run_summary(history.history_rows(results), targets)
-    return summary.select("id", "runs")
+    """How often each card horse ran on earlier dates, under its win/place name."""
+    name = text.winplace_name("horse").alias("name_wp")
+    # A row per horse and day, so a name that many rows share stays small.
+    days = results.where(F.col("race_date").isNotNull()).groupBy(name, F.col("race_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    earlier = (F.col("day") < F.col("race_date")) & (F.col("name_wp") == F.col("card_name"))
+    return cards.select("id", text.winplace_name("horse").alias("card_name"), "race_date").join(days, earlier, "left") \
+        .groupBy("id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("runs"))
 
 
 def shrink_to_base_rate(spark: SparkSession, root: str) -> DataFrame:
