@@ -34,6 +34,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, missed: floa
     vectors are. Labels that fit one bucket are compared whole. All links of a
     vector lie in its connected group, where they are counted exactly.
     """
+    vectors = vectors.select("vec_id", "label", "embedding")
     clean = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull())
     nodes = clean.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     nodes = materialize(nodes, "nodes")

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from paddock.llm import neighbour_graph, neighbours
 
-KINDS = "vec_id long, embedding array<float>, label int, score double, id string"
+KINDS = "vec_id long, embedding array<float>, label int, score double, id string, n_links string, component_id string"
 
 
 @pytest.fixture(scope="module")
@@ -18,9 +18,9 @@ def vectors(spark):
     rows = rng.normal(size=(700, 16)).astype(np.float32)
     rows[100:160] = rows[100] + rng.normal(size=(60, 16)) * 0.02
     rows[200:240] = rows[200]
-    table = [(i, r.tolist(), i // 400, 0.0, "x") for i, r in enumerate(rows)]
+    table = [(i, r.tolist(), i // 400, 0.0, "x", "y", "z") for i, r in enumerate(rows)]
     bad = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] + [1.0] * 15]
-    return spark.createDataFrame(table + [(1000 + 50 * i, v, 0, None, None) for i, v in enumerate(bad)], KINDS), rows
+    return spark.createDataFrame(table + [(1000 + 50 * i, v, 0, None, None, None, None) for i, v in enumerate(bad)], KINDS), rows
 
 
 def test_nearest_neighbours(vectors):
