@@ -167,6 +167,15 @@ def test_shorter_repeats_hide_no_passage(spark):
     assert {(i + 2, i + 1) for i in range(0, 90, 3)} <= {(r.doc_id, r.other_id) for r in found}
 
 
+def test_copies_point_to_the_first_and_keep_their_passages(spark):
+    shared = _words("shared", 60)
+    copy, other = " \n".join(_words(1, 70) + shared), " ".join(shared + _words(2, 80))
+    rows = [(7, copy), (3, copy), (5, copy), (5, copy), (1, other), (8, " ".join(_words(3, 49))), (9, " ".join(_words(3, 49)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.other_id) for r in found) == [(3, 1), (5, 3), (7, 3)]
+    assert {(r.first_word, r.last_word) for r in found if r.other_id == 3} == {(0, 129)}
+
+
 def test_passages_with_an_inserted_word_are_found(spark):
     rows = []
     for i in range(0, 200, 2):
