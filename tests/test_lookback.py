@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.operators import form, history, sequence
+from paddock.operators import form, h2h, history, sequence
 
 
 def _runs(spark, n=400):
@@ -34,7 +34,7 @@ def test_whole_history_is_never_broadcast(spark):
     past = runs.withColumns({c: F.lit(None).cast("double") for c in history.PAYLOAD if c not in runs.columns})
     past = past.withColumn("name_wp", F.col("horse_key"))
     for job in (form.pace_profile(runs), form.recent_form(runs), form.lagged_rate(wins, None, F.col("horse_key"), 5),
-                history.prior_run_summary(past).select("runs", "last_place")):
+                history.prior_run_summary(past).select("runs", "last_place"), h2h.race_pairs(runs), h2h.field_opponents(runs)):
         plan = job._jdf.queryExecution().executedPlan().toString()
         joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "[id#" not in line]
         assert not joins
