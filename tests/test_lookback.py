@@ -1,9 +1,11 @@
 """The latest earlier runs of a key, and how they are brought together."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import form, h2h, history, sequence
+from paddock.sources import pages
 
 
 def _runs(spark, n=400):
@@ -38,3 +40,11 @@ def test_whole_history_is_never_broadcast(spark):
         plan = job._jdf.queryExecution().executedPlan().toString()
         joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "[id#" not in line]
         assert not joins
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    batch = pd.DataFrame({"race_no": range(1000), "html": ["<p>a</p>", None] * 500})
+    parsed = list(pages._parse_batches(iter([batch, batch[:0]])))
+    assert max(map(len, parsed)) <= 64
+    rows = pd.concat(parsed)
+    assert [*rows.race_no] == [*range(1000)] and [*rows.texts[:2]] == [["a"], None]
