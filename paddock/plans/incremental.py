@@ -93,12 +93,14 @@ def _key(runs: DataFrame, role: str) -> F.Column:
     return F.to_json(form.draw_group(runs)) if role == "draw" else F.col(columns[role])
 
 
-def _features(histories: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
-    """Form features of ``targets`` from the runs that each role's history holds."""
-    parts = [form.recent_form(histories["horse"], targets).drop("horse_key", "event_time"),
-             form.pace_profile(histories["horse"], targets),
-             *[form.entity_form(histories[e[0]], targets, (e,)) for e in form.ENTITY_WINDOWS],
-             form.draw_bias(_draw_period(histories["draw"]), _draw_period(targets))]
+def _features(histories: dict[str, DataFrame], targets: DataFrame | None = None) -> DataFrame:
+    """Form features of ``targets`` from the runs that each role's history holds.
+    Without ``targets``, the roles share one history and each of its runs gets them."""
+    drawn = None if targets is None else _draw_period(targets)
+    parts = [form.horse_form(histories["horse"], targets),
+             *[form.entity_form(histories[e[0]], targets, (e,)) for e in form.ENTITY_WINDOWS[1:]],
+             form.draw_bias(_draw_period(histories["draw"]), drawn)]
+    targets = histories["horse"] if targets is None else targets
     out = targets.select("id", "raceDateId", "race_date", "course", "race_no", "horse_key",
                          *[_key(targets, role).alias(f"_{role}") for role in KEPT if role != "draw"])
     for part in parts:
@@ -150,16 +152,19 @@ def update_form_store(spark: SparkSession, results: DataFrame, store_dir: str, u
     state = spark.read.parquet(f"{runs[-1][1]}/state") if runs else None
     known = with_meeting(results).where(F.col("raceDateId") <= up_to)
     meetings = _missing(known, read_form_store(spark, store_dir))
-    new = materialize(feat.typed_history(meetings).drop("raceDateId").join(meetings.select("id", "raceDateId"), "id"), "new-runs")
+    new = materialize(feat.typed_history(meetings, "raceDateId"), "new-runs")
     if new.isEmpty():
         return up_to
     mark = None if state is None else state.agg(F.max("event_time")).first()[0]
-    late = new if mark is None else new.where(F.col("event_time") <= F.lit(mark))
     out = None
-    if not late.isEmpty():
-        history = feat.typed_history(known).drop("raceDateId").join(known.select("id", "raceDateId"), "id")
-        out = _features(dict.fromkeys(KEPT, history), late).select(*STORE_COLUMNS)
-    if mark is not None:
+    if mark is None:
+        # The first rows are their own history.
+        out = _features(dict.fromkeys(KEPT, new)).select(*STORE_COLUMNS)
+    else:
+        late = new.where(F.col("event_time") <= F.lit(mark))
+        if not late.isEmpty():
+            history = materialize(feat.typed_history(known, "raceDateId"), "all-runs")
+            out = _features(dict.fromkeys(KEPT, history), late).select(*STORE_COLUMNS)
         on_time = _from_state(new.where(F.col("event_time") > F.lit(mark)), new, state).select(*STORE_COLUMNS)
         out = on_time if out is None else out.unionByName(on_time)
     target = f"{store_dir.rstrip('/')}/{RUN}{runs[-1][0] + 1 if runs else 0:09d}-{uuid.uuid4().hex[:8]}"

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from paddock.models import features
 from paddock.plans import incremental
 from paddock.sources.tables import read_table
 
@@ -51,3 +52,12 @@ def test_late_race_is_loaded_and_counts_from_then_on(spark, odd):
     assert new.where(late).count() > 0
     assert new.select(*rounded).exceptAll(want.select(*rounded)).count() == 0
     assert before.select(*rounded).exceptAll(got.select(*rounded)).count() == 0
+
+
+def test_first_rows_are_their_own_history(spark, sf001):
+    results = read_table(spark, sf001, "race_results").where("id <= 600 AND race_date IS NOT NULL")
+    runs = features.typed_history(results, "raceDateId")
+    histories = dict.fromkeys(incremental.KEPT, runs)
+    alone, looked_up = incremental._features(histories), incremental._features(histories, runs)
+    assert alone.count() == 600 - read_table(spark, sf001, "race_results").where("id <= 600 AND race_date IS NULL").count()
+    assert alone.exceptAll(looked_up).isEmpty()
