@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paddock.models import boosting as B
 from paddock.models import features as feat
 from paddock.plans import models
+from paddock.sources import schemas
 
 SMALL = B.BoostParams(trees=10, depth=3, rate=0.3, subsample=1.0, colsample=1.0, seed=7)
 
@@ -178,6 +179,19 @@ def test_orders_are_compared_on_whole_races(spark):
     assert abs(got.market_ndcg3 - 1.5 / best) < 1e-12
 
 
+def test_runner_numbers_are_not_sent_whole(spark, tmp_path, monkeypatch):
+    rows = _planted(spark, 120).withColumn("win_odds", F.lit(2.0))
+    fields = spark.createDataFrame([], schemas.schema("race_results")).schema
+    stored = rows.select(*[(F.col("id") if f.name in ("id", "horse_no") else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in fields])
+    stored.write.parquet(f"{tmp_path}/race_results.parquet")
+    monkeypatch.setattr(models, "training_features", lambda *_: rows)
+    found = models.ranker_holdout_ndcg(spark, str(tmp_path), SMALL)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [id#" in plan and "BroadcastHashJoin [id#" not in plan
+    assert found.first().held_races > 0
+
+
 def test_odds_modes(spark):
     rows = spark.createDataFrame([(1, 3.5, 0.2)], "id long, win_odds double, act_wt double")
     assert "win_odds" not in feat.model_features("drop")
