@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.models import features
 from paddock.operators import form, h2h, history, sequence
 from paddock.sources import pages
 
@@ -48,3 +49,12 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert max(map(len, parsed)) <= 64
     rows = pd.concat(parsed)
     assert [*rows.race_no] == [*range(1000)] and [*rows.texts[:2]] == [["a"], None]
+
+
+def test_features_reach_their_runners_without_a_broadcast(spark):
+    runs = _runs(spark).withColumns({c: F.col("pla_num") for c in (
+        "lbw_num", "rp_early", "rp_mid", "rp_late", "act_wt_num", "declared_wt_num", "draw_num", "win_odds_num")})
+    runs = runs.withColumns({c: F.lit("A") for c in ("jockey", "trainer", "track", "going", "race_class", "surface")})
+    runs = runs.withColumns({"top3": F.lit(1), "distance": F.lit(1200)})
+    for job in (features.form_features(runs), form.entity_form(runs), h2h.h2h_vs_field(runs, h2h.pair_history(h2h.race_pairs(runs)))):
+        assert "BroadcastHashJoin" not in job._jdf.queryExecution().executedPlan().toString()
