@@ -58,3 +58,12 @@ def test_features_reach_their_runners_without_a_broadcast(spark):
     runs = runs.withColumns({"top3": F.lit(1), "distance": F.lit(1200)})
     for job in (features.form_features(runs), form.entity_form(runs), h2h.h2h_vs_field(runs, h2h.pair_history(h2h.race_pairs(runs)))):
         assert "BroadcastHashJoin" not in job._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_needed_values_of_a_run_are_moved(spark):
+    runs = _runs(spark, 60).withColumns({c: F.lit(None).cast("double") for c in history.PAYLOAD if c != "course"})
+    runs = runs.withColumns({"name_wp": F.col("horse_key"), "place": F.col("pla_num"), "trainer": F.lit("T. Made Up")})
+    columns = ["id", "runs", "last_place"]
+    found = history.prior_run_summary(runs, columns=columns)
+    assert "Made Up" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == sorted(history.prior_run_summary(runs).select(*columns).collect())
